@@ -1,0 +1,254 @@
+"""A compact histogram gradient-boosted regression tree learner (NumPy only).
+
+It runs inside one grouped-map task per series, where a series has at most a
+few thousand rows, so a single-machine learner is the right tool there; the
+parallelism comes from Spark running many series at once.
+
+Trees grow leaf-wise up to ``num_leaves`` leaves. Numerical features are
+binned by quantiles; missing values form their own bin and go to whichever
+side of a split gains more. Categorical features (non-negative integer codes)
+are split by ordering their categories by mean gradient and cutting that
+order, a standard many-vs-many search. Rows are bagged every
+``bagging_freq`` rounds and features sampled per tree, both from a seeded
+generator, so the same seed gives the same model.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class BoosterParams:
+    num_leaves: int = 30
+    learning_rate: float = 0.1
+    bagging_fraction: float = 0.7
+    bagging_freq: int = 5
+    feature_fraction: float = 0.7
+    seed: int = 2018
+    max_bin: int = 255
+    min_data_in_leaf: int = 20
+    min_sum_hessian: float = 1e-3
+    lambda_l2: float = 0.0
+    cat_smooth: float = 10.0
+    num_rounds: int = 1000
+    max_rounds_with_validation: int = 10_000
+    early_stopping_rounds: int = 100
+
+
+@dataclass
+class _Tree:
+    # Each split: (leaf, feature, is_categorical, threshold_or_categories, missing_left, new_leaf)
+    splits: list = field(default_factory=list)
+    values: list = field(default_factory=list)
+
+
+class _Binner:
+    def __init__(self, x: np.ndarray, categorical: list[bool], max_bin: int):
+        self.categorical = categorical
+        self.edges = []
+        self.n_bins = []
+        for j in range(x.shape[1]):
+            col = x[:, j]
+            finite = col[~np.isnan(col)]
+            if categorical[j]:
+                n = int(finite.max()) + 1 if finite.size else 1
+                self.edges.append(None)
+                self.n_bins.append(n + 1)  # last bin: missing
+            else:
+                uniq = np.unique(finite)
+                if uniq.size <= max_bin:
+                    cuts = (uniq[:-1] + uniq[1:]) / 2.0 if uniq.size > 1 else np.array([])
+                else:
+                    qs = np.quantile(finite, np.linspace(0, 1, max_bin + 1)[1:-1])
+                    cuts = np.unique(qs)
+                self.edges.append(cuts)
+                self.n_bins.append(cuts.size + 2)  # value bins plus a missing bin
+
+    def transform(self, x: np.ndarray) -> np.ndarray:
+        out = np.empty(x.shape, dtype=np.int32)
+        for j in range(x.shape[1]):
+            col = x[:, j]
+            miss = np.isnan(col)
+            missing_bin = self.n_bins[j] - 1
+            if self.categorical[j]:
+                codes = np.where(miss, missing_bin, np.nan_to_num(col, nan=0.0)).astype(np.int64)
+                codes = np.where((codes < 0) | (codes >= missing_bin), missing_bin, codes)
+                out[:, j] = codes
+            else:
+                b = np.searchsorted(self.edges[j], np.nan_to_num(col, nan=0.0), side="right")
+                out[:, j] = np.where(miss, missing_bin, b)
+        return out
+
+
+class GradientBooster:
+    """L2 gradient boosting with leaf-wise trees; see the module docstring."""
+
+    def __init__(self, params: BoosterParams | None = None):
+        self.p = params or BoosterParams()
+        self.trees: list[_Tree] = []
+        self.base = 0.0
+        self.best_rounds = 0
+
+    # -- training ---------------------------------------------------------
+    def fit(self, x: np.ndarray, y: np.ndarray, categorical: list[bool],
+            x_val: np.ndarray | None = None, y_val: np.ndarray | None = None) -> "GradientBooster":
+        p = self.p
+        rng = np.random.default_rng(p.seed)
+        self.categorical = list(categorical)
+        self.binner = _Binner(x, self.categorical, p.max_bin)
+        bins = self.binner.transform(x)
+        n, nf = bins.shape
+        offsets = np.concatenate([[0], np.cumsum(self.binner.n_bins)[:-1]]).astype(np.int64)
+        total_bins = int(sum(self.binner.n_bins))
+        self.base = float(np.mean(y)) if n else 0.0
+        pred = np.full(n, self.base)
+        use_val = x_val is not None and len(x_val) > 0
+        rounds = p.max_rounds_with_validation if use_val else p.num_rounds
+        if use_val:
+            val_pred = np.full(len(x_val), self.base)
+            val_bins = self.binner.transform(x_val)
+            best_rmse, best_round, since_best = np.inf, 0, 0
+        bag = np.arange(n)
+        n_feat = max(1, int(np.ceil(p.feature_fraction * nf)))
+        for r in range(rounds):
+            if p.bagging_fraction < 1.0 and r % p.bagging_freq == 0:
+                k = max(1, int(p.bagging_fraction * n))
+                bag = np.sort(rng.choice(n, size=k, replace=False))
+            feats = np.sort(rng.choice(nf, size=n_feat, replace=False))
+            grad = pred - y
+            tree = self._grow(bins, grad, bag, feats, offsets, total_bins)
+            self.trees.append(tree)
+            pred += self._apply(tree, bins)
+            if use_val:
+                val_pred += self._apply(tree, val_bins)
+                rmse = float(np.sqrt(np.mean((val_pred - y_val) ** 2)))
+                if rmse < best_rmse - 1e-12:
+                    best_rmse, best_round, since_best = rmse, r + 1, 0
+                else:
+                    since_best += 1
+                    if since_best >= p.early_stopping_rounds:
+                        break
+        self.best_rounds = best_round if use_val else len(self.trees)
+        self.trees = self.trees[: self.best_rounds]
+        return self
+
+    def _hist(self, bins, grad, rows, feats, offsets, total_bins):
+        sub = bins[np.ix_(rows, feats)] + offsets[feats]
+        g = np.bincount(sub.ravel(), weights=np.repeat(grad[rows], len(feats)), minlength=total_bins)
+        c = np.bincount(sub.ravel(), minlength=total_bins).astype(np.float64)
+        return g, c
+
+    def _best_split(self, g_hist, c_hist, feats, offsets, g_tot, c_tot):
+        p = self.p
+        lam = p.lambda_l2
+        parent = g_tot * g_tot / (c_tot + lam) if c_tot + lam > 0 else 0.0
+        best = (0.0, None)
+        for j in feats:
+            nb = self.binner.n_bins[j]
+            o = offsets[j]
+            g = g_hist[o:o + nb]
+            c = c_hist[o:o + nb]
+            g_miss, c_miss = g[-1], c[-1]
+            g_val, c_val = g[:-1], c[:-1]
+            if self.categorical[j]:
+                present = np.nonzero(c_val > 0)[0]
+                if present.size < 2:
+                    continue
+                ratio = g_val[present] / (c_val[present] + p.cat_smooth)
+                order = present[np.argsort(ratio, kind="stable")]
+                gl = np.cumsum(g_val[order])[:-1]
+                cl = np.cumsum(c_val[order])[:-1]
+                gr, cr = g_tot - gl, c_tot - cl
+                ok = (cl >= p.min_data_in_leaf) & (cr >= p.min_data_in_leaf) & \
+                     (cl >= p.min_sum_hessian) & (cr >= p.min_sum_hessian)
+                if not ok.any():
+                    continue
+                gain = np.where(ok, gl * gl / (cl + lam) + gr * gr / (cr + lam) - parent, -np.inf)
+                i = int(np.argmax(gain))
+                if gain[i] > best[0]:
+                    best = (float(gain[i]), (j, True, frozenset(order[: i + 1].tolist()), False))
+                continue
+            gl0 = np.cumsum(g_val)[:-1]
+            cl0 = np.cumsum(c_val)[:-1]
+            if gl0.size == 0:
+                continue
+            for miss_left in (False, True):
+                gl = gl0 + (g_miss if miss_left else 0.0)
+                cl = cl0 + (c_miss if miss_left else 0.0)
+                gr, cr = g_tot - gl, c_tot - cl
+                ok = (cl >= p.min_data_in_leaf) & (cr >= p.min_data_in_leaf) & \
+                     (cl >= p.min_sum_hessian) & (cr >= p.min_sum_hessian)
+                if not ok.any():
+                    continue
+                gain = np.where(ok, gl * gl / (cl + lam) + gr * gr / (cr + lam) - parent, -np.inf)
+                i = int(np.argmax(gain))
+                if gain[i] > best[0]:
+                    best = (float(gain[i]), (j, False, i, miss_left))
+                if c_miss == 0:
+                    break
+        return best
+
+    def _goes_left(self, bins_col, j, is_cat, rule, miss_left):
+        missing_bin = self.binner.n_bins[j] - 1
+        miss = bins_col == missing_bin
+        if is_cat:
+            left = np.isin(bins_col, np.fromiter(rule, dtype=np.int64))
+            return np.where(miss, False, left)
+        return np.where(miss, miss_left, bins_col <= rule)
+
+    def _grow(self, bins, grad, rows, feats, offsets, total_bins) -> _Tree:
+        p = self.p
+        tree = _Tree()
+        leaf_rows = {0: rows}
+        sums = {0: (float(grad[rows].sum()), float(len(rows)))}
+        hist = {0: self._hist(bins, grad, rows, feats, offsets, total_bins)}
+        cand = {0: self._best_split(*hist[0], feats, offsets, *sums[0])}
+        n_leaves = 1
+        while n_leaves < p.num_leaves:
+            leaf = max(cand, key=lambda k: cand[k][0], default=None)
+            if leaf is None or cand[leaf][1] is None or cand[leaf][0] <= 0:
+                break
+            _, (j, is_cat, rule, miss_left) = cand.pop(leaf)
+            r = leaf_rows[leaf]
+            left_mask = self._goes_left(bins[r, j], j, is_cat, rule, miss_left)
+            new = n_leaves
+            tree.splits.append((leaf, j, is_cat, rule, miss_left, new))
+            leaf_rows[leaf], leaf_rows[new] = r[left_mask], r[~left_mask]
+            for k in (leaf, new):
+                rr = leaf_rows[k]
+                sums[k] = (float(grad[rr].sum()), float(len(rr)))
+            small, large = (leaf, new) if len(leaf_rows[leaf]) <= len(leaf_rows[new]) else (new, leaf)
+            hs = self._hist(bins, grad, leaf_rows[small], feats, offsets, total_bins)
+            parent_h = hist.pop(leaf)
+            hist[small] = hs
+            hist[large] = (parent_h[0] - hs[0], parent_h[1] - hs[1])
+            for k in (leaf, new):
+                cand[k] = self._best_split(*hist[k], feats, offsets, *sums[k])
+            n_leaves += 1
+        values = np.zeros(n_leaves)
+        for k in range(n_leaves):
+            g, c = sums[k]
+            values[k] = -p.learning_rate * g / (c + p.lambda_l2) if c > 0 else 0.0
+        tree.values = values
+        return tree
+
+    def _apply(self, tree: _Tree, bins: np.ndarray) -> np.ndarray:
+        leaf = np.zeros(bins.shape[0], dtype=np.int64)
+        for (lf, j, is_cat, rule, miss_left, new) in tree.splits:
+            at = leaf == lf
+            if not at.any():
+                continue
+            go_left = self._goes_left(bins[:, j], j, is_cat, rule, miss_left)
+            leaf[at & ~go_left] = new
+        return tree.values[leaf]
+
+    # -- prediction -------------------------------------------------------
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        bins = self.binner.transform(x)
+        out = np.full(x.shape[0], self.base)
+        for tree in self.trees:
+            out += self._apply(tree, bins)
+        return out
