@@ -159,11 +159,11 @@ def reconcile_tree(values: DataFrame, tree: DataFrame, weights: DataFrame | None
                                      F.col("kid_var").alias("p_kid_var"))
             kids = cur.filter(F.col("parent").isNotNull()).join(pf, [*keys, "parent"], "inner")
             k = F.when(F.col("p_kid_var") > 0, F.col("est_var") / F.col("p_kid_var")).otherwise(F.lit(0.0))
-            kids = (kids.withColumn("k", k)
+            kids = (kids.withColumn("_gain", k)
                     .select(*keys, "node",
-                            (F.col("est") + F.col("k") * (F.col("p_x") - F.col("p_kid_sum"))).alias("x"),
-                            (F.col("est_var") * (F.lit(1.0) - F.col("k"))
-                             + F.col("k") * F.col("k") * F.col("p_var")).alias("variance"),
+                            (F.col("est") + F.col("_gain") * (F.col("p_x") - F.col("p_kid_sum"))).alias("x"),
+                            (F.col("est_var") * (F.lit(1.0) - F.col("_gain"))
+                             + F.col("_gain") * F.col("_gain") * F.col("p_var")).alias("variance"),
                             "kid_sum", "kid_var"))
             level_out = roots.unionByName(kids)
         down.append(level_out.select(*keys, "node", "x", "variance"))
@@ -254,19 +254,19 @@ def _replace_leaves(values: DataFrame, leaf_vals: DataFrame, keys: list[str], va
 
 
 def _invert_schema() -> T.StructType:
-    return T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()),
-                         T.StructField("v", T.DoubleType())])
+    return T.StructType([T.StructField("_ra", T.StringType()), T.StructField("_rb", T.StringType()),
+                         T.StructField("_rv", T.DoubleType())])
 
 
 def _invert_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    labels = sorted(set(pdf["a"]) | set(pdf["b"]))
+    labels = sorted(set(pdf["_ra"]) | set(pdf["_rb"]))
     pos = {lab: i for i, lab in enumerate(labels)}
     m = np.zeros((len(labels), len(labels)))
-    m[pdf["a"].map(pos).to_numpy(), pdf["b"].map(pos).to_numpy()] = pdf["v"].to_numpy()
+    m[pdf["_ra"].map(pos).to_numpy(), pdf["_rb"].map(pos).to_numpy()] = pdf["_rv"].to_numpy()
     inv = np.linalg.inv(m)
     ii, jj = np.meshgrid(np.arange(len(labels)), np.arange(len(labels)), indexing="ij")
     arr = np.array(labels, dtype=object)
-    return pd.DataFrame({"a": arr[ii.ravel()], "b": arr[jj.ravel()], "v": inv.ravel()})
+    return pd.DataFrame({"_ra": arr[ii.ravel()], "_rb": arr[jj.ravel()], "_rv": inv.ravel()})
 
 
 def invert_small(matrix: DataFrame) -> DataFrame:
@@ -275,8 +275,8 @@ def invert_small(matrix: DataFrame) -> DataFrame:
     The matrix has one row and column per aggregate node, bounded by
     ``MAX_AGGREGATES``; it is solved in one Arrow-fed task.
     """
-    return (matrix.withColumn("_g", F.lit(0)).groupBy("_g")
-            .applyInPandas(lambda pdf: _invert_group(pdf.drop(columns="_g")), _invert_schema()))
+    return (matrix.withColumn("_rg", F.lit(0)).groupBy("_rg")
+            .applyInPandas(lambda pdf: _invert_group(pdf.drop(columns="_rg")), _invert_schema()))
 
 
 def reconcile_constrained(values: DataFrame, membership: DataFrame, aggregates: DataFrame,
@@ -298,64 +298,64 @@ def reconcile_constrained(values: DataFrame, membership: DataFrame, aggregates:
     if n_agg > MAX_AGGREGATES:
         raise ValueError(f"{n_agg} aggregate nodes exceed the limit of {MAX_AGGREGATES}")
     agg_names = broadcast_if_small(aggregates.select("node").withColumn("_agg", F.lit(True)))
-    mem = broadcast_if_small(membership.select(F.col("node").alias("a"), "leaf"))
-    y = values.select(*keys, "node", F.col(value_col).alias("y"))
+    mem = broadcast_if_small(membership.select(F.col("node").alias("_ra"), "leaf"))
+    y = values.select(*keys, "node", F.col(value_col).alias("_ry"))
     all_nodes = values.select("node").distinct()
     if residuals is not None:
         t_count = residuals.select(*keys).distinct().count()
         e = residuals.select(*keys, "node", "e")
-        sigma_diag = e.groupBy("node").agg((F.sum(F.col("e") * F.col("e")) / t_count).alias("sd"))
-        delta = sigma_diag.select("node", (F.greatest("sd", F.lit(WEIGHT_FLOOR))
-                                           - F.lit(1.0 - shrink) * F.col("sd")).alias("d"))
+        sigma_diag = e.groupBy("node").agg((F.sum(F.col("e") * F.col("e")) / t_count).alias("_rsd"))
+        delta = sigma_diag.select("node", (F.greatest("_rsd", F.lit(WEIGHT_FLOOR))
+                                           - F.lit(1.0 - shrink) * F.col("_rsd")).alias("_rd"))
         delta = all_nodes.join(delta, "node", "left").select(
-            "node", F.coalesce("d", F.lit(WEIGHT_FLOOR)).alias("d"))
+            "node", F.coalesce("_rd", F.lit(WEIGHT_FLOOR)).alias("_rd"))
     else:
-        delta = (weights.select("node", F.col("w").alias("d")) if weights is not None
-                 else all_nodes.select("node", F.lit(1.0).alias("d")))
+        delta = (weights.select("node", F.col("w").alias("_rd")) if weights is not None
+                 else all_nodes.select("node", F.lit(1.0).alias("_rd")))
     delta = broadcast_if_small(delta)
 
     def aggregate_minus_leaves(frame: DataFrame, col: str) -> DataFrame:
         """(keys, a, g): frame value of aggregate a minus the sum over its leaves."""
-        leaf_sum = (frame.select(*keys, F.col("node").alias("leaf"), F.col(col).alias("_v"))
-                    .join(mem, "leaf", "inner").groupBy(*keys, "a").agg(F.sum("_v").alias("_ls")))
-        own = frame.join(agg_names, "node", "inner").select(*keys, F.col("node").alias("a"),
-                                                             F.col(col).alias("_own"))
-        return (own.join(leaf_sum, [*keys, "a"], "left")
-                .select(*keys, "a", (F.col("_own") - F.coalesce("_ls", F.lit(0.0))).alias("g")))
+        leaf_sum = (frame.select(*keys, F.col("node").alias("leaf"), F.col(col).alias("_rv"))
+                    .join(mem, "leaf", "inner").groupBy(*keys, "_ra").agg(F.sum("_rv").alias("_rls")))
+        own = frame.join(agg_names, "node", "inner").select(*keys, F.col("node").alias("_ra"),
+                                                             F.col(col).alias("_rown"))
+        return (own.join(leaf_sum, [*keys, "_ra"], "left")
+                .select(*keys, "_ra", (F.col("_rown") - F.coalesce("_rls", F.lit(0.0))).alias("_rg")))
 
     # C D C': diagonal of the aggregate's own d plus the d of shared leaves.
-    ld = mem.join(delta.select(F.col("node").alias("leaf"), "d"), "leaf", "inner")
+    ld = mem.join(delta.select(F.col("node").alias("leaf"), "_rd"), "leaf", "inner")
     shared = (ld.alias("p").join(mem.alias("q"), F.col("p.leaf") == F.col("q.leaf"), "inner")
-              .groupBy(F.col("p.a").alias("a"), F.col("q.a").alias("b"))
-              .agg(F.sum("p.d").alias("v")))
+              .groupBy(F.col("p._ra").alias("_ra"), F.col("q._ra").alias("_rb"))
+              .agg(F.sum("p._rd").alias("_rv")))
     own_d = (delta.join(agg_names, "node", "inner")
-             .select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("d").alias("v")))
+             .select(F.col("node").alias("_ra"), F.col("node").alias("_rb"), F.col("_rd").alias("_rv")))
     cwc = shared.unionByName(own_d)
     if residuals is not None:
         ce = aggregate_minus_leaves(residuals, "e").cache()
         gram = (ce.alias("p").join(ce.alias("q"), keys, "inner")
-                .groupBy(F.col("p.a").alias("a"), F.col("q.a").alias("b"))
-                .agg((F.lit(1.0 - shrink) * F.sum(F.col("p.g") * F.col("q.g")) / t_count).alias("v")))
+                .groupBy(F.col("p._ra").alias("_ra"), F.col("q._ra").alias("_rb"))
+                .agg((F.lit(1.0 - shrink) * F.sum(F.col("p._rg") * F.col("q._rg")) / t_count).alias("_rv")))
         cwc = cwc.unionByName(gram)
-    cwc = cwc.groupBy("a", "b").agg(F.sum("v").alias("v"))
+    cwc = cwc.groupBy("_ra", "_rb").agg(F.sum("_rv").alias("_rv"))
     minv = broadcast_if_small(invert_small(cwc))
     gap = aggregate_minus_leaves(values, value_col)
-    z = (gap.join(minv.select(F.col("b").alias("a_in"), F.col("a").alias("a_out"), "v"),
-                  gap["a"] == F.col("a_in"), "inner")
-         .groupBy(*keys, F.col("a_out").alias("a")).agg(F.sum(F.col("v") * F.col("g")).alias("z")))
+    z = (gap.join(minv.select(F.col("_rb").alias("_ra_in"), F.col("_ra").alias("_ra_out"), "_rv"),
+                  gap["_ra"] == F.col("_ra_in"), "inner")
+         .groupBy(*keys, F.col("_ra_out").alias("_ra")).agg(F.sum(F.col("_rv") * F.col("_rg")).alias("_rz")))
     # u = C' z: +z on aggregates, minus the sum of z over the aggregates holding a leaf.
-    u_agg = z.select(*keys, F.col("a").alias("node"), F.col("z").alias("u"))
-    u_leaf = (z.join(mem, "a", "inner").groupBy(*keys, F.col("leaf").alias("node"))
-              .agg((-F.sum("z")).alias("u")))
+    u_agg = z.select(*keys, F.col("_ra").alias("node"), F.col("_rz").alias("_ru"))
+    u_leaf = (z.join(mem, "_ra", "inner").groupBy(*keys, F.col("leaf").alias("node"))
+              .agg((-F.sum("_rz")).alias("_ru")))
     u = u_agg.unionByName(u_leaf)
-    correction = u.join(delta, "node", "inner").select(*keys, "node", (F.col("d") * F.col("u")).alias("c"))
+    correction = u.join(delta, "node", "inner").select(*keys, "node", (F.col("_rd") * F.col("_ru")).alias("_rc"))
     if residuals is not None:
         # (1 - shrink)/T * E (C E)' z, computed as E times the (node, aggregate) product.
-        ecet = (e.join(ce.select(*keys, "a", "g"), keys, "inner")
-                .groupBy("node", "a").agg(F.sum(F.col("e") * F.col("g")).alias("b")))
-        low_rank = (ecet.join(z, "a", "inner").groupBy(*keys, "node")
-                    .agg((F.lit(1.0 - shrink) * F.sum(F.col("b") * F.col("z")) / t_count).alias("c")))
+        ecet = (e.join(ce.select(*keys, "_ra", "_rg"), keys, "inner")
+                .groupBy("node", "_ra").agg(F.sum(F.col("e") * F.col("_rg")).alias("_rb")))
+        low_rank = (ecet.join(z, "_ra", "inner").groupBy(*keys, "node")
+                    .agg((F.lit(1.0 - shrink) * F.sum(F.col("_rb") * F.col("_rz")) / t_count).alias("_rc")))
         correction = correction.unionByName(low_rank)
-    correction = correction.groupBy(*keys, "node").agg(F.sum("c").alias("c"))
+    correction = correction.groupBy(*keys, "node").agg(F.sum("_rc").alias("_rc"))
     return (y.join(correction, [*keys, "node"], "left")
-            .select(*keys, "node", (F.col("y") - F.coalesce("c", F.lit(0.0))).alias("x")))
+            .select(*keys, "node", (F.col("_ry") - F.coalesce("_rc", F.lit(0.0))).alias("x")))

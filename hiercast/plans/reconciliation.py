@@ -276,3 +276,44 @@ def wide_forecast_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
         table = f.groupBy("date").pivot("level", levels).agg(F.first(col))
         wide[name] = save(spark, table, name, path=os.path.join(root, name))
     return wide["predictions"]
+
+
+def reconcile_grouped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS reconciliation over crossed class × store-type groupings of daily sales.
+
+    Base forecast: each group's previous value. The grid crosses the groups
+    and dates from the test start that have a base; cells (class × store
+    type) are the leaves, and total, classes and store types are aggregates.
+    """
+    from hiercast.operators.features import previous_value
+    from hiercast.plans.etl import grouped_sales_panel
+    from hiercast.session import materialize
+
+    panel = grouped_sales_panel(Inputs(spark, data_dir))
+    node = F.concat_ws("|", "grouping", F.coalesce(F.col("class").cast("string"), F.lit("")),
+                       F.coalesce("store_type", F.lit("")))
+    keyed = panel.withColumn("node", node)
+    based = previous_value(keyed, by="node", out="base")
+    test = based.filter((F.col("date") >= F.lit(TEST_START)) & F.col("base").isNotNull())
+    frame_df = materialize(test.select("date", "node", F.col("unit_sales").alias("actual"), "base"))
+    groups = materialize(keyed.select("node", "grouping", "class", "store_type").distinct()
+                         .join(frame_df.select("node").distinct(), "node", "left_semi"))
+    grid = materialize(fc.dense_grid(frame_df, key="node"))
+    cells = groups.filter(F.col("grouping") == "cell")
+    by_class = cells.join(groups.filter(F.col("grouping") == "class")
+                          .select(F.col("node").alias("agg"), "class"), "class", "inner")
+    by_type = cells.join(groups.filter(F.col("grouping") == "store_type")
+                         .select(F.col("node").alias("agg"), "store_type"), "store_type", "inner")
+    totals = groups.filter(F.col("grouping") == "total").select(F.col("node").alias("agg"))
+    total_name = totals.select(F.max("agg")).scalar()
+    total_members = (cells.select(total_name.alias("node"), F.col("node").alias("leaf"))
+                     .filter(F.col("node").isNotNull()))
+    membership = (by_class.select(F.col("agg").alias("node"), F.col("node").alias("leaf"))
+                  .unionByName(by_type.select(F.col("agg").alias("node"), F.col("node").alias("leaf")))
+                  .unionByName(total_members))
+    aggregates = groups.filter(F.col("grouping") != "cell").select("node")
+    x = reconcile.reconcile_constrained(grid.select("date", "node", "base"), materialize(membership),
+                                        aggregates)
+    return (grid.join(x, ["date", "node"], "inner").join(groups, "node", "inner")
+            .select("date", "grouping", "class", "store_type", "observed", "actual",
+                    F.col("x").alias("predicted_reconcil")))
