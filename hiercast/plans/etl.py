@@ -17,15 +17,6 @@ from hiercast.plans.inputs import Inputs
 from hiercast.session import run_folder
 from hiercast.sources.tables import write_table
 
-_SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB statement stating what job ``name`` returns, kept beside the job as a check."""
-    with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
-
-
 def store_sales_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregated sales per day and item over all stores, saved as a table."""
     return save(spark, prepare.store_sales_aggregate(Inputs(spark, data_dir).sales),
