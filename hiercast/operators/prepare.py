@@ -135,9 +135,20 @@ def oil_price_gaps(sales: DataFrame, oil: DataFrame) -> DataFrame:
             .select("date", "reason", "records"))
 
 
-def distinct_items_per_store_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct items (HyperLogLog++) and exact distinct records per store and day."""
-    return sales.groupBy("date", "store_nbr").agg(
-        F.approx_count_distinct("item_nbr", rsd).alias("items"),
-        F.countDistinct("id").alias("records"),
+def distinct_items_per_store_day(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct items and exact distinct records per store and day.
+
+    Copies of a record are collapsed first on (date, store_nbr, id), spread by
+    id so that a store-day holding a large share of the rows still splits over
+    many tasks. The items estimate is a DataSketches HLL sketch with 2**lg_k
+    buckets: it keeps an exact list of hashed values while a group is small
+    (no bucket collisions, so small store-days count exactly) and switches to
+    bucket registers (relative error about 1.04 / sqrt(2**lg_k)) only when the
+    group is large. Sketches combine map-side, so the second shuffle moves one
+    bounded-size sketch per store-day and task.
+    """
+    per_record = sales.groupBy("date", "store_nbr", "id").agg(F.min("item_nbr").alias("item_nbr"))
+    return per_record.groupBy("date", "store_nbr").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_nbr", lg_k)).alias("items"),
+        F.count(F.lit(1)).alias("records"),
     )
