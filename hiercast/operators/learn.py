@@ -66,15 +66,25 @@ def _fit_series(pdf: pd.DataFrame, params: BoosterParams) -> pd.DataFrame:
                          "predictions": np.nan_to_num(pred)})
 
 
-def forecast_per_node(features: DataFrame, params: BoosterParams | None = None) -> DataFrame:
+def forecast_per_node(features: DataFrame, params: BoosterParams | None = None,
+                      tasks_per_core: int = 8) -> DataFrame:
     """One model per level, fitted on its train rows, scored on its test rows.
 
     Levels without train or test rows produce no rows.
+    Fitting costs CPU, not bytes, so the series are spread by an explicit
+    repartition on ``level`` (about one series per task, at most
+    ``tasks_per_core`` tasks per core): adaptive execution would otherwise
+    merge the small shuffle output into a few tasks and fit the models one
+    after another. The grouped map reuses that partitioning without a second
+    exchange.
     """
     params = params or BoosterParams()
     encoded = encode_categoricals(features)
     cols = ["date", "level", "split", "unit_sales", *FEATURES]
-    return (encoded.select(*cols).groupBy("level")
+    spark = features.sparkSession
+    n_series = features.select("level").distinct().count()
+    n_tasks = max(1, min(n_series, tasks_per_core * spark.sparkContext.defaultParallelism))
+    return (encoded.select(*cols).repartition(n_tasks, "level").groupBy("level")
             .applyInPandas(lambda pdf: _fit_series(pdf, params), PREDICTION_SCHEMA))
 
 
