@@ -116,3 +116,29 @@ def node_mse(frame: DataFrame, floor: float = WEIGHT_FLOOR) -> DataFrame:
             .agg(F.count("*").alias("n"), F.avg(err * err).alias("mse"))
             .select("level", tier_of_label("level").alias("tier"), "n", "mse",
                     F.greatest(F.col("mse"), F.lit(floor)).alias("weight")))
+
+
+def wide_by_key(frame: DataFrame, value: str, key: str = "level", time_col: str = "date",
+                keys: list[str] | None = None) -> DataFrame:
+    """One row per time value and one column per key holding ``value``.
+
+    The key list is the set of columns, so it must be bounded (one column per
+    series); it is read from the data unless given. Keys must be unique per
+    (time, key) — check with :func:`forecast_key_violations` first — because a
+    pivot would otherwise pick one of several values silently.
+    """
+    if keys is None:
+        keys = [r[0] for r in frame.select(key).distinct().orderBy(key).collect()]
+    return frame.groupBy(time_col).pivot(key, keys).agg(F.first(value))
+
+
+def long_from_wide(wide: DataFrame, time_col: str = "date", key: str = "level",
+                   value: str = "value") -> DataFrame:
+    """Turn a wide table (one column per key) back into ``(time_col, key, value)`` rows.
+
+    Empty cells of the wide table were absent pairs, so they produce no row.
+    """
+    columns = [c for c in wide.columns if c != time_col]
+    quoted = [F.col(f"`{c}`") for c in columns]
+    return (wide.unpivot([F.col(f"`{time_col}`")], quoted, key, value)
+            .filter(F.col(value).isNotNull()))

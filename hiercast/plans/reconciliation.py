@@ -273,7 +273,7 @@ def wide_forecast_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "wide_forecasts")
     wide = {}
     for name, col in (("predictions", "base"), ("actuals", "actual"), ("residuals", "residual")):
-        table = f.groupBy("date").pivot("level", levels).agg(F.first(col))
+        table = fc.wide_by_key(f, col, keys=levels)
         wide[name] = save(spark, table, name, path=os.path.join(root, name))
     return wide["predictions"]
 
