@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiercast.functions.labels import TOTAL, class_label, item_label
 from hiercast.operators.joins import broadcast_if_small
+from hiercast.session import materialize
 
 PANEL_COLUMNS = ["date", "level", "tier", "class", "unit_sales", "onpromotion", "perishable",
                  "dcoilwtico", "type", "locale", "locale_name", "transferred"]
@@ -136,20 +137,23 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("node", "parent").distinct()
 
 
-def tree_nodes(edges: DataFrame, root: str = TOTAL, max_depth: int = 64) -> DataFrame:
+def tree_nodes(edges: DataFrame, root: str = TOTAL) -> DataFrame:
     """Node table of a valid tree: node, parent, depth, is_leaf, leaves.
 
-    Depth is found level by level from ``root`` (one join per tree level);
-    ``leaves`` counts leaf descendants through the ancestor table.
+    Depth is found level by level from ``root`` (one join per tree level)
+    until a level is empty. A valid tree is never deeper than its number of
+    nodes, so that count bounds the loop even if a cycle hangs below the root
+    (check such input with :func:`tree_validation`). ``leaves`` counts leaf
+    descendants through the ancestor table.
     """
     e = broadcast_if_small(distinct_edges(edges)).cache()
+    n_nodes = e.select("node").distinct().count()
     frontier = e.filter(F.col("node") == F.lit(root)).select("node", "parent",
                                                              F.lit(0).alias("depth"))
     levels = [frontier]
-    for depth in range(1, max_depth + 1):
-        nxt = (e.join(frontier.select(F.col("node").alias("parent")), "parent", "inner")
-               .select("node", "parent", F.lit(depth).alias("depth")))
-        nxt = nxt.cache()
+    for depth in range(1, n_nodes + 1):
+        nxt = materialize(e.join(frontier.select(F.col("node").alias("parent")), "parent", "inner")
+                          .select("node", "parent", F.lit(depth).alias("depth")))
         if nxt.limit(1).count() == 0:
             break
         levels.append(nxt)
@@ -171,27 +175,32 @@ def tree_nodes(edges: DataFrame, root: str = TOTAL, max_depth: int = 64) -> Data
 def tree_ancestors(nodes: DataFrame) -> DataFrame:
     """(node, leaf) pairs where ``leaf`` is ``node`` itself or one of its descendants.
 
-    Called on a node table with ``depth``; the descendant set is grown one
-    tree level at a time, so it stays linear in nodes × depth.
+    The descendant relation is closed by doubling: each round joins the known
+    (ancestor, descendant) pairs with themselves, so a chain of depth d needs
+    about log2(d) rounds. Every round is stored before the next, so plans stay
+    flat; the result is linear in nodes × depth.
     """
-    max_depth = nodes.agg(F.max("depth")).first()[0] or 0
     base = nodes.select(F.col("node"), F.col("node").alias("leaf"))
-    edges = broadcast_if_small(nodes.filter(F.col("parent").isNotNull())
-                               .select(F.col("node").alias("child"), "parent"))
-    out = base
-    step = base.select(F.col("node").alias("child"), "leaf")
-    for _ in range(max_depth):
-        step = step.join(edges, "child").select(F.col("parent").alias("child"), "leaf")
-        out = out.unionByName(step.select(F.col("child").alias("node"), "leaf"))
-    return out.distinct()
+    pairs = materialize(nodes.filter(F.col("parent").isNotNull())
+                        .select(F.col("parent").alias("node"), F.col("node").alias("leaf")))
+    while True:
+        upper = pairs.select(F.col("node").alias("_anc"), F.col("leaf").alias("_mid"))
+        longer = (pairs.join(upper, pairs["node"] == upper["_mid"])
+                  .select(F.col("_anc").alias("node"), "leaf"))
+        new = materialize(longer.join(pairs, ["node", "leaf"], "left_anti").distinct())
+        if new.limit(1).count() == 0:
+            break
+        pairs = materialize(pairs.unionByName(new))
+    return base.unionByName(pairs).distinct()
 
 
-def tree_validation(edges: DataFrame, max_steps: int = 64) -> DataFrame:
+def tree_validation(edges: DataFrame) -> DataFrame:
     """Every defect of an edge list as (node, problem).
 
     Problems: repeated_edge, two_parents, missing_parent, cycle, extra_root.
     Cycles are found by growing (node, ancestor) pairs until no new pair
-    appears; a node that reaches itself is on a cycle.
+    appears, which happens after at most as many steps as the longest chain
+    of distinct ancestors; a node that reaches itself is on a cycle.
     """
     e = edges.select("node", "parent")
     repeated = (e.groupBy("node", "parent").count().filter(F.col("count") > 1)
@@ -207,15 +216,17 @@ def tree_validation(edges: DataFrame, max_steps: int = 64) -> DataFrame:
     extra_root = (roots.filter(n_roots > 1)
                   .select("node", F.lit("extra_root").alias("problem")))
     de = broadcast_if_small(e.filter(F.col("parent").isNotNull()).distinct()).cache()
-    reach = de.select("node", F.col("parent").alias("anc")).distinct().cache()
+    reach = materialize(de.select("node", F.col("parent").alias("anc")).distinct())
     frontier = reach
-    for _ in range(max_steps):
-        nxt = (frontier.join(de.select(F.col("node").alias("anc"), F.col("parent").alias("up")), "anc")
-               .select("node", F.col("up").alias("anc"))
-               .join(reach, ["node", "anc"], "left_anti").distinct().cache())
+    while True:
+        # Stored each step, so the plans stay flat however long the chains are.
+        nxt = materialize(
+            frontier.join(de.select(F.col("node").alias("anc"), F.col("parent").alias("up")), "anc")
+            .select("node", F.col("up").alias("anc"))
+            .join(reach, ["node", "anc"], "left_anti").distinct())
         if nxt.limit(1).count() == 0:
             break
-        reach = reach.unionByName(nxt).cache()
+        reach = materialize(reach.unionByName(nxt))
         frontier = nxt
     cycle = (reach.filter(F.col("node") == F.col("anc"))
              .select("node", F.lit("cycle").alias("problem")).distinct())

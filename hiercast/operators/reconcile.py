@@ -37,12 +37,17 @@ MAX_AGGREGATES = 2000
 # Node tables
 
 
-def with_depth(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Add ``depth`` (0 at roots, i.e. rows with a null parent) to (node, parent, is_leaf)."""
+def with_depth(nodes: DataFrame) -> DataFrame:
+    """Add ``depth`` (0 at roots, i.e. rows with a null parent) to (node, parent, is_leaf).
+
+    One join per tree level until a level is empty; the node count bounds
+    the loop, since no valid tree is deeper.
+    """
     nodes = materialize(nodes)
+    n_nodes = nodes.count()
     frontier = nodes.filter(F.col("parent").isNull()).withColumn("depth", F.lit(0))
     parts = [frontier]
-    for depth in range(1, max_depth + 1):
+    for depth in range(1, n_nodes + 1):
         nxt = materialize(nodes.join(frontier.select(F.col("node").alias("parent")), "parent", "inner")
                           .withColumn("depth", F.lit(depth)))
         if nxt.limit(1).count() == 0:
