@@ -1,10 +1,9 @@
 """Cleaning and enrichment of raw sales: the master table and its checks.
 
 Raw ``daily_sales`` may repeat a record (same ``id``); every operator here
-counts a record once. Deduplication runs inside the same shuffle as the
-aggregation: rows are hash-partitioned by the aggregation keys, and because
-copies share those keys, the per-record and the per-key aggregates both run
-on that one partitioning without a second exchange.
+counts a record once. Copies are collapsed by a group-by that includes
+``id``, so hot keys spread over tasks by record id, and the per-key aggregate
+that follows combines map-side before its own shuffle.
 """
 
 from __future__ import annotations
@@ -26,10 +25,14 @@ def aggregate_sales(sales: DataFrame, keys: tuple[str, ...] = ("date", "item_nbr
     ``unit_sales`` is the sum of non-null values (0.0 if none), ``onpromotion``
     the mean of non-null flags as 1.0/0.0 (null if none). A record is counted
     once however often it repeats.
+
+    Copies are collapsed first, grouped by (keys, id): that shuffle is spread
+    by record id, so a key holding a large share of all rows still splits
+    over many tasks. The per-key sums then combine map-side, and the second
+    shuffle moves one partial row per key and task.
     """
     keys = list(keys)
-    records = (sales.repartition(*keys)
-               .groupBy(*keys, "id")
+    records = (sales.groupBy(*keys, "id")
                .agg(F.max("unit_sales").alias("unit_sales"),
                     F.max("onpromotion").alias("onpromotion")))
     return records.groupBy(*keys).agg(
