@@ -166,7 +166,7 @@ class GradientBooster:
                      (cl >= p.min_sum_hessian) & (cr >= p.min_sum_hessian)
                 if not ok.any():
                     continue
-                gain = np.where(ok, gl * gl / (cl + lam) + gr * gr / (cr + lam) - parent, -np.inf)
+                gain = self._gain(ok, gl, cl, gr, cr, lam, parent)
                 i = int(np.argmax(gain))
                 if gain[i] > best[0]:
                     best = (float(gain[i]), (j, True, frozenset(order[: i + 1].tolist()), False))
@@ -183,7 +183,7 @@ class GradientBooster:
                      (cl >= p.min_sum_hessian) & (cr >= p.min_sum_hessian)
                 if not ok.any():
                     continue
-                gain = np.where(ok, gl * gl / (cl + lam) + gr * gr / (cr + lam) - parent, -np.inf)
+                gain = self._gain(ok, gl, cl, gr, cr, lam, parent)
                 i = int(np.argmax(gain))
                 if gain[i] > best[0]:
                     best = (float(gain[i]), (j, False, i, miss_left))
@@ -191,6 +191,12 @@ class GradientBooster:
                     break
         return best
 
+    @staticmethod
+    def _gain(ok, gl, cl, gr, cr, lam, parent):
+        """Split gain where ``ok``; -inf elsewhere (empty sides may divide by zero there)."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(ok, gl * gl / (cl + lam) + gr * gr / (cr + lam) - parent, -np.inf)
+
     def _goes_left(self, bins_col, j, is_cat, rule, miss_left):
         missing_bin = self.binner.n_bins[j] - 1
         miss = bins_col == missing_bin
