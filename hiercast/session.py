@@ -62,6 +62,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system remove a folder that this run made once the session's JVM ends."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def scratch_table(df, name: str, partition_by: list[str] | None = None):
+    """Write ``df`` once below the shared folder and continue from the stored Parquet files.
+
+    Any executor can reread the files, so a lost one costs no upstream work. The folder
+    belongs to this run and goes when the session ends.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.option("compression", "zstd").partitionBy(*(partition_by or [])).parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
 
