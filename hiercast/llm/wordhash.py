@@ -20,8 +20,9 @@ ANY_WORD = ~SPACE
 LETTERS = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
-#: A random number for each byte, upper case as lower case.
-_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[_LOWER]
+#: A random number for each byte, and the same with upper case as lower case.
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+_FOLDED_VALUES = BYTE_VALUES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -54,15 +55,34 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-class Words:
-    """The words of one slice: ``doc`` (row in the slice), ``start`` and ``end`` in bytes, ``hash``."""
+class Ranges:
+    """Hashes of any byte ranges of one slice; equal bytes have equal hashes wherever they stand."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = ANY_WORD):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         size = len(data)
         room = 1 << max(20, int(size).bit_length())
         self._sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUE[data] * _powers(_BASE, room)[:size], out=self._sums[1:])
+        np.cumsum(values[data] * _powers(_BASE, room)[:size], out=self._sums[1:])
         self._inverse = _powers(_INVERSE, room)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each place where as many are left."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return mixed(sums * self._inverse[:len(sums)])
+
+
+class Words(Ranges):
+    """The words of one slice: ``doc`` (row in the slice), ``start`` and ``end`` in bytes, ``hash``.
+
+    Hashes take A to Z as a to z.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = ANY_WORD):
+        super().__init__(data, _FOLDED_VALUES)
+        size = len(data)
         word = inside[data]
         cut = np.zeros(size + 1, bool)
         cut[offsets] = True
@@ -74,10 +94,6 @@ class Words:
         self.count = np.bincount(self.doc, minlength=len(offsets) - 1)
         self.hash = self.of(self.start, self.end)
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The hash of any byte ranges; equal bytes have equal hashes wherever they stand."""
-        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
-
 
 def shingles(words: Words, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(row in the slice, hash) of each run of ``length`` words; a shorter text is one run."""
