@@ -117,3 +117,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         F.col("doc.key").alias("doc_id"), F.col("position").cast("long").alias("n_words"), number("n_hit"),
         F.size(listed).cast("long").alias("n_items"), F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), number("n_near")))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """The documents that hold no passage of the benchmark, with all their columns.
+
+    Rows without a key count as one document here: one contaminated row removes them all.
+    """
+    found = contamination(docs, benchmark, key, **options).where("contaminated").select("doc_id").distinct()
+    return docs.join(found, docs[key].eqNullSafe(found["doc_id"]), "left_anti")

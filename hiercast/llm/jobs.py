@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiercast.llm import decontamination, mixing, neighbours, secrets, sharding
+from hiercast.llm import (decontamination, language_model, mixing, neighbours, repeats, secrets, sharding,
+                          similarity_join, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,23 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is copied from benchmark items."""
     return decontamination.contamination(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return language_model.text_scores(table(spark, data_dir, "documents"))
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that are copies or near copies."""
+    return similarity_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, from the nearest labelled ones."""
+    return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def repeat_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without text that repeats earlier text."""
+    return repeats.repeat_digest(table(spark, data_dir, "documents"))

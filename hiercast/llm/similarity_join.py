@@ -191,3 +191,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+
+
+def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents without those that resemble another: of each class the smallest key stays.
+
+    All columns are kept. A key that occurs in several rows of a class stays once. Rows without a key
+    stay, as nothing tells them apart.
+    """
+    found = scratch_table(similar_documents(docs, key, text, **options).where("doc_id IS NOT NULL"), "similar-documents")
+    later = found.where("doc_id != class_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = docs.join(later, key, "left_anti").select(docs.columns)
+    repeated = scratch_table(found.groupBy("doc_id", "class_id").count().where("count > 1")
+                             .select(F.col("doc_id").alias(key)).distinct(), "repeated-keys")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
