@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiercast.llm.rows import identity
+from hiercast.llm.rows import held, identity
 from hiercast.session import scratch_table
 
 #: Digits, a to z and everything beyond ASCII; texts are lower-cased in A to Z first.
@@ -46,7 +46,7 @@ def positional_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", tex
     """Postings (doc, position, term) of the words in ``terms``, and of each document's end."""
     every = docs.select(identity(key, text).alias("doc"), F.posexplode(
         F.array_append(words(F.col(text)), F.lit(END))).alias("position", "term"))
-    return every.join(terms, "term")
+    return every.join(held(terms), "term")
 
 
 def passage_matches(index: DataFrame, phrases: DataFrame, slack: int = SLACK) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +64,7 @@ def passage_matches(index: DataFrame, phrases: DataFrame, slack: int = SLACK) ->
     aligned = None
     for rank in range(1, RARE + 1):  # a phrase with fewer words uses its last one again
         wanted = parts.where(F.col("rank") == F.least(F.lit(rank), "length")).select("phrase_id", "term", "offset")
-        shifted = index.join(wanted, "term").select(
+        shifted = index.join(held(wanted), "term").select(
             "doc", "phrase_id", (F.col("position") - F.col("offset")).alias(f"start{rank}"))
         if aligned is None:
             aligned = shifted
@@ -80,7 +80,8 @@ def passage_matches(index: DataFrame, phrases: DataFrame, slack: int = SLACK) ->
         aligned.where(in_place).select("doc", "phrase_id", F.col("start1").alias("start")).distinct(), "phrase-starts")
     expected = starts.join(parts, "phrase_id").select(
         "doc", "phrase_id", "start", "length", "term", (F.col("start") + F.col("offset")).alias("position"))
-    there = index.join(starts.select("doc").distinct(), "doc", "left_semi")
+    owners = scratch_table(starts.select("doc").distinct(), "candidate-documents")
+    there = index.join(held(owners), "doc", "left_semi")
     exact = (expected.join(there, ["doc", "position", "term"], "left_semi")
              .groupBy("doc", "phrase_id", "start", "length").count().where("count = length").drop("count"))
     return exact, aligned.select("doc", "phrase_id").distinct()

@@ -24,7 +24,7 @@ STATES = 8
 OWN_SYMBOLS, ENDINGS = 8190, 1024
 ENDING_BYTES = 3
 #: Frequent words whose counts every task holds; the counts of others are joined.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 16
 #: Training texts fall into parts of these shares. A visit of the schedule replaces a part's counts, so
 #: the first ones are cheap and each text has its say.
 PARTS = (1 / 32, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2)

@@ -28,3 +28,15 @@ def identity(key: str, text: str):
     Rows equal in both have equal results, so they may share them.
     """
     return F.struct(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("hash"))
+
+
+#: Rows of a stored table that every task may hold.
+HELD_ROWS = 1_000_000
+
+
+def held(stored: DataFrame) -> DataFrame:
+    """A stored table for the small side of a join: sent to every task up to ``HELD_ROWS`` narrow rows.
+
+    A larger one is left to the planner, which then shuffles both sides.
+    """
+    return F.broadcast(stored) if stored.count() <= HELD_ROWS else stored
