@@ -124,12 +124,14 @@ def wide_by_key(frame: DataFrame, value: str, key: str = "level", time_col: str
 
     The key list is the set of columns, so it must be bounded (one column per
     series); it is read from the data unless given. Keys must be unique per
-    (time, key) — check with :func:`forecast_key_violations` first — because a
-    pivot would otherwise pick one of several values silently.
+    (time, key); a repeated one raises an error. :func:`forecast_key_violations`
+    lists them.
     """
     if keys is None:
         keys = [r[0] for r in frame.select(key).distinct().orderBy(key).collect()]
-    return frame.groupBy(time_col).pivot(key, keys).agg(F.first(value))
+    repeated = F.raise_error(F.lit(f"several values of {value} for one {key} and {time_col}"))
+    only = F.when(F.count(F.lit(1)) > 1, repeated).otherwise(F.first(value))
+    return frame.groupBy(time_col).pivot(key, keys).agg(only)
 
 
 def long_from_wide(wide: DataFrame, time_col: str = "date", key: str = "level",

@@ -204,7 +204,7 @@ def tree_validation(edges: DataFrame) -> DataFrame:
     """
     e = edges.select("node", "parent")
     repeated = (e.groupBy("node", "parent").count().filter(F.col("count") > 1)
-                .select("node", F.lit("repeated_edge").alias("problem")))
+                .select("node", F.lit("repeated_edge").alias("problem")).distinct())
     two_parents = (e.groupBy("node")
                    .agg(F.count_distinct(F.coalesce(F.col("parent"), F.lit("\u0000null"))).alias("n"))
                    .filter(F.col("n") > 1).select("node", F.lit("two_parents").alias("problem")))

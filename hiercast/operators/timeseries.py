@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,16 +20,21 @@ from hiercast.session import materialize
 
 
 
+def hour_of(ts: str) -> Column:
+    """The start of the hour on the wall clock. It has no zone, so clock changes never move it."""
+    return F.window(ts, "1 hour")["start"]
+
+
 def hourly_sums(readings: DataFrame) -> DataFrame:
     """(node, hour, amount, readings) over distinct readings; amount sums non-null values."""
-    recs = readings.dropDuplicates(["reading_id"]).withColumn("hour", F.date_trunc("hour", "ts"))
+    recs = readings.dropDuplicates(["reading_id"]).withColumn("hour", hour_of("ts"))
     return recs.groupBy("node", "hour").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"), F.count("*").alias("readings"))
 
 
 def hour_range(readings: DataFrame):
     """Scalar columns: first and last hour of the readings."""
-    hours = readings.select(F.date_trunc("hour", "ts").alias("hour"))
+    hours = readings.select(hour_of("ts").alias("hour"))
     return hours.select(F.min("hour")).scalar(), hours.select(F.max("hour")).scalar()
 
 

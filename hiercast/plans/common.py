@@ -32,10 +32,16 @@ def panel(inp: Inputs) -> DataFrame:
     return hierarchy.hierarchy_panel(master(inp))
 
 
-def actuals(inp: Inputs) -> DataFrame:
-    """(date, level, tier, unit_sales) of every panel node; date attributes are not needed."""
+def actuals(inp: Inputs, during=None) -> DataFrame:
+    """(date, level, tier, unit_sales) of every panel node; date attributes are not needed.
+
+    ``during`` is a condition on ``date``. It applies to the sales before they are rolled up, so that
+    the scan skips other days.
+    """
     items = prepare.family_items(inp.products)
     sales = inp.sales.select("id", "date", "item_nbr", "unit_sales", "onpromotion")
+    if during is not None:
+        sales = sales.filter(during)
     b = broadcast_if_small(items)
     per_day = prepare.aggregate_sales(sales.join(b.select("item_nbr"), "item_nbr", "left_semi"))
     return hierarchy.sales_panel(per_day.join(b, "item_nbr", "inner"))
@@ -44,7 +50,7 @@ def actuals(inp: Inputs) -> DataFrame:
 def frame(inp: Inputs) -> DataFrame:
     """Scored forecasts F: current team forecasts joined to test-period actuals."""
     current = fc.current_forecasts(inp.team_forecasts)
-    scored = fc.forecast_frame(current, actuals(inp).filter(F.col("date") >= F.lit(fc.TEST_START)))
+    scored = fc.forecast_frame(current, actuals(inp, F.col("date") >= F.lit(fc.TEST_START)))
     return materialize(scored)
 
 

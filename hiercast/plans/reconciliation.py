@@ -132,7 +132,7 @@ def forecast_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    act = actuals(inp).filter(F.col("date") >= F.lit(TEST_START))
+    act = actuals(inp, F.col("date") >= F.lit(TEST_START))
     fcst = inp.team_forecasts.filter(F.col("predictions").isNotNull())
     return evaluate.coverage(act, fcst)
 
@@ -168,7 +168,7 @@ def _single_method(spark, data_dir, method: str) -> DataFrame:
     elif method == "wls":
         x = reconcile.reconcile_tree(values, tree, tree_weights(f)).select("date", "node", "x")
     else:
-        history = (actuals(Inputs(spark, data_dir)).filter(F.col("date") < F.lit(TEST_START))
+        history = (actuals(Inputs(spark, data_dir), F.col("date") < F.lit(TEST_START))
                    .groupBy(F.col("level").alias("node")).agg(F.sum("unit_sales").alias("hist")))
         if method == "top_down":
             x = reconcile.reconcile_top_down(values, tree, history)

@@ -54,7 +54,7 @@ def new_records(batch: DataFrame, batch_id: int, table: str, schema: T.StructTyp
     landed = read_landed(spark, table, schema, partition_col)
     if landed is None:
         return fresh
-    probe = F.broadcast(fresh.select(partition_col, key))
+    probe = fresh.select(partition_col, key)
     seen = (landed.filter(F.col("batch") < F.lit(batch_id))
             .select(partition_col, key)
             .join(probe, [partition_col, key], "left_semi"))

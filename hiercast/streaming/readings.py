@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiercast.operators.timeseries import hour_of
 from hiercast.sources.schemas import TILL_READINGS
 from hiercast.streaming.landing import new_records, read_landed, stream_source, write_batch
 
@@ -23,7 +24,7 @@ GRACE_HOURS = 24
 
 
 def _with_hour(df: DataFrame, grace_hours: int) -> DataFrame:
-    hour = F.date_trunc("hour", "ts")
+    hour = hour_of("ts")
     return (df.withColumn("hour", hour)
             .withColumn("deadline", hour + F.expr(f"INTERVAL {grace_hours + 1} HOURS"))
             .withColumn("day", F.to_date("ts")))
