@@ -64,8 +64,8 @@ def position_of(done: Column, first_rate: Column, last_rate: Column) -> Column:
 
 
 def mixing_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
-    """Every document as ``row`` with its part in the mix.
+                max_passes: int = MAX_PASSES, seed: int = 17, carried: list[str] | None = None) -> DataFrame:
+    """Every document as ``row`` (with the columns ``carried``, or all) and its part in the mix.
 
     Adds size (words), source_size, target, passes (how often the mix reads the document, 0 to
     ``max_passes``), and positions (the training time in 0..1 of each reading).
@@ -77,7 +77,7 @@ def mixing_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     order, so no task has to hold a source.
     """
     keyed = packed(
-        docs, size=word_count(F.col(text)), place=F.xxhash64(F.lit(seed), F.col(key), F.col(text)),
+        docs, carried, size=word_count(F.col(text)), place=F.xxhash64(F.lit(seed), F.col(key), F.col(text)),
         source_key=F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("~")))
     keyed = keyed.withColumn("slice", F.shiftright("place", 64 - (SLICES - 1).bit_length()))
 
@@ -111,7 +111,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Documents that the mix leaves out come last, with taken 0.
     """
     key = options.get("key", "doc_id")
-    plan = mixing_plan(docs, **options)
+    plan = mixing_plan(docs, carried=[key], **options)
     first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))
     ordered = plan.select(
         F.col("row").getField(key).alias("doc_id"), "size", "source_size", "target",

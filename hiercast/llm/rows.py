@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 ROW = "row"
 
 
-def packed(df: DataFrame, **working) -> DataFrame:
-    """Every input row as one struct column ``row``, with working columns beside it."""
-    names = [F.col(f"`{name}`").alias(name) for name in df.columns]
+def packed(df: DataFrame, columns: list[str] | None = None, **working) -> DataFrame:
+    """Every input row (or its ``columns``) as one struct column ``row``, with working columns beside it."""
+    names = [F.col(f"`{name}`").alias(name) for name in columns or df.columns]
     return df.select(F.struct(*names).alias(ROW),
                      *[column.alias(name) for name, column in working.items()])
 
