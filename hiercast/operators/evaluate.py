@@ -71,6 +71,30 @@ def best_method(grid: DataFrame, methods: list[str], tier: str = "class",
     return per.withColumn("best", choice)
 
 
+#: Standard deviations on either side of the mean that hold 80% and 95% of normal errors.
+INTERVALS = {80: 1.2815515655, 95: 1.9599639845}
+
+
+def prediction_intervals(rows: DataFrame) -> DataFrame:
+    """Bounds of each interval from ``variance``, and the share of a level's observed actuals within.
+
+    Bounds are never clipped. Every row of a level carries the level's coverage; it is null for a level
+    without observed rows.
+    """
+    spread = F.sqrt(F.greatest("variance", F.lit(0.0)))
+    for share, width in INTERVALS.items():
+        rows = (rows.withColumn(f"lower_{share}", F.col("predicted_reconcil") - width * spread)
+                .withColumn(f"upper_{share}", F.col("predicted_reconcil") + width * spread))
+    held = {share: F.col("actual").between(F.col(f"lower_{share}"), F.col(f"upper_{share}")).cast("double")
+            for share in INTERVALS}
+    covered = rows.filter("observed").groupBy("level").agg(
+        *[F.avg(inside).alias(f"coverage_{share}") for share, inside in held.items()])
+    bounds = [f"{side}_{share}" for share in INTERVALS for side in ("lower", "upper")]
+    return rows.join(covered, "level", "left").select(
+        "date", "level", "tier", "observed", "actual", "predicted_reconcil", *bounds,
+        *[f"coverage_{share}" for share in INTERVALS])
+
+
 def coverage(actual_keys: DataFrame, forecast_keys: DataFrame) -> DataFrame:
     """Per level: days with actuals, with forecasts, with both, and with only one of them."""
     a = actual_keys.select("level", "date").distinct().withColumn("_a", F.lit(1))

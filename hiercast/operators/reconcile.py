@@ -11,26 +11,27 @@ distributes each parent's final value back to its children in proportion to
 their variances. Each tier is one ``groupBy(time, parent)`` and one join, so
 the work is linear in (time values × nodes).
 
-Structures that are not trees (crossed groupings) and full error covariances
-(MinT) use the constraint form  x = yhat - W C' (C W C')^-1 C yhat, where C has
-one row per *aggregate* node. Only that small aggregate system is inverted.
+Minimum trace (MinT) runs the same passes on the forecasts and on their past errors, and then solves a
+system with one row per date. Crossed groupings are solved by group-bys, down to a system with one row per
+group of the smaller side. Neither grows with the number of series.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiercast.functions.labels import TOTAL, class_of_label, tier_of_label
 from hiercast.operators.joins import broadcast_if_small
 from hiercast.session import materialize
 
 WEIGHT_FLOOR = 1e-6
-# Largest aggregate system the constraint form will invert.
-MAX_AGGREGATES = 2000
+# Series that one task holds at once when past errors are multiplied.
+BLOCK_SERIES = 500
 
 
 # ---------------------------------------------------------------------------
@@ -255,112 +256,140 @@ def _replace_leaves(values: DataFrame, leaf_vals: DataFrame, keys: list[str], va
 
 
 # ---------------------------------------------------------------------------
-# Constraint form: crossed structures and full covariance
+# Correlated errors
 
 
-def _invert_schema() -> T.StructType:
-    return T.StructType([T.StructField("_ra", T.StringType()), T.StructField("_rb", T.StringType()),
-                         T.StructField("_rv", T.DoubleType())])
+def _by_time(rows: pd.DataFrame, series: str, column: str, time: str) -> pd.DataFrame:
+    return rows[rows["series"] == series].pivot(index="node", columns=time, values=column).fillna(0.0)
 
 
-def _invert_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    labels = sorted(set(pdf["_ra"]) | set(pdf["_rb"]))
-    pos = {lab: i for i, lab in enumerate(labels)}
-    m = np.zeros((len(labels), len(labels)))
-    m[pdf["_ra"].map(pos).to_numpy(), pdf["_rb"].map(pos).to_numpy()] = pdf["_rv"].to_numpy()
-    inv = np.linalg.inv(m)
-    ii, jj = np.meshgrid(np.arange(len(labels)), np.arange(len(labels)), indexing="ij")
-    arr = np.array(labels, dtype=object)
-    return pd.DataFrame({"_ra": arr[ii.ravel()], "_rb": arr[jj.ravel()], "_rv": inv.ravel()})
+def _entries(rows, columns, values: np.ndarray, names: tuple[str, str, str]) -> pd.DataFrame:
+    """A matrix as one row per entry."""
+    return pd.DataFrame({names[0]: np.repeat(np.array(rows, dtype=object), len(columns)),
+                         names[1]: np.tile(np.array(columns, dtype=object), len(rows)),
+                         names[2]: np.asarray(values, dtype=float).ravel()})
 
 
-def invert_small(matrix: DataFrame) -> DataFrame:
-    """Inverse of a small square matrix given as (a, b, v) entries.
+def reconcile_mint(values: DataFrame, tree: DataFrame, residuals: DataFrame, time: str = "date",
+                   value_col: str = "base", shrink: float = 0.5) -> DataFrame:
+    """Minimum-trace reconciliation over a tree with the shrunk covariance of ``residuals``.
 
-    The matrix has one row and column per aggregate node, bounded by
-    ``MAX_AGGREGATES``; it is solved in one Arrow-fed task.
+    ``values`` (time, node, value_col) and ``residuals`` (time, node, e) lie on dense grids. With
+    Sigma = E E' / T, the covariance W has ``(1 - shrink) * Sigma`` off its diagonal and
+    ``max(Sigma_nn, floor)`` on it. So W is a diagonal D plus the product of a matrix with one column
+    per past date, and W's solution follows from D's. The tree passes solve D for the forecasts
+    and for the errors of each date; what is left is a system with one row per date of ``residuals``.
+    Returns (time, node, x).
     """
-    return (matrix.withColumn("_rg", F.lit(0)).groupBy("_rg")
-            .applyInPandas(lambda pdf: _invert_group(pdf.drop(columns="_rg")), _invert_schema()))
-
-
-def reconcile_constrained(values: DataFrame, membership: DataFrame, aggregates: DataFrame,
-                          weights: DataFrame | None = None, keys: tuple[str, ...] = ("date",),
-                          value_col: str = "base", residuals: DataFrame | None = None,
-                          shrink: float = 0.5) -> DataFrame:
-    """x = yhat - W C' (C W C')^-1 C yhat with C = [I, -A] over aggregate rows.
-
-    ``membership``: (node, leaf) for each aggregate node and each leaf under
-    it; ``aggregates``: the aggregate node names; ``weights``: (node, w) for a
-    diagonal W (None: identity). With ``residuals`` (*keys, node, e), W is the
-    shrunk sample covariance: off-diagonal ``(1 - shrink) * Sigma``, diagonal
-    ``max(Sigma_nn, floor)``, Sigma = E E' / T; it is applied through the low-rank
-    factor E and never formed.
-    Returns (*keys, node, x).
+    times = residuals.select(time).distinct().count()
+    scale = (1.0 - shrink) / max(times, 1)
+    own = residuals.groupBy("node").agg((F.sum(F.col("e") * F.col("e")) / max(times, 1)).alias("own"))
+    known = F.coalesce("own", F.lit(0.0))
+    weights = materialize(tree.select("node").join(own, "node", "left").select(
+        "node", (F.greatest(known, F.lit(WEIGHT_FLOOR)) - (1.0 - shrink) * known).alias("w")))
+    stacked = materialize(
+        values.select(F.lit("base").alias("series"), time, "node", F.col(value_col).alias("value"))
+        .unionByName(residuals.select(F.lit("error").alias("series"), time, "node", F.col("e").alias("value"))))
+    fitted = reconcile_tree(stacked, tree, weights, keys=("series", time), value_col="value")
+    blocks = max(1, math.ceil(weights.count() / BLOCK_SERIES))
+    rows = materialize(
+        stacked.join(fitted.select("series", time, "node", "x"), ["series", time, "node"]).join(weights, "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")))
+
+    kind = values.schema[time].dataType.simpleString()
+    matrix = f"series string, a {kind}, b {kind}, v double"
+
+    def products(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.assign(pull=(part["value"] - part["x"]) / part["w"])
+        errors = _by_time(part, "error", "value", time)
+        out = []
+        for series in ("error", "base"):
+            pull = _by_time(part, series, "pull", time).reindex(errors.index, fill_value=0.0)
+            out.append(_entries(errors.columns, pull.columns, errors.to_numpy().T @ pull.to_numpy(), ("a", "b", "v"))
+                       .assign(series=series))
+        return pd.concat(out)[["series", "a", "b", "v"]]
+
+    def solve(part: pd.DataFrame) -> pd.DataFrame:
+        left, right = (part[part["series"] == series].pivot(index="a", columns="b", values="v")
+                       for series in ("error", "base"))
+        left = left.reindex(columns=left.index)
+        solved = np.linalg.solve(np.eye(len(left)) + scale * left.to_numpy(), right.reindex(left.index).to_numpy())
+        return _entries(left.index, right.columns, solved, ("a", "b", "v"))
+
+    def correct(part: pd.DataFrame, solved: pd.DataFrame) -> pd.DataFrame:
+        base = _by_time(part, "base", "x", time)
+        solved = solved.pivot(index="a", columns="b", values="v").reindex(columns=base.columns)
+        errors = _by_time(part, "error", "x", time).reindex(index=base.index, columns=solved.index, fill_value=0.0)
+        x = base.to_numpy() - scale * errors.to_numpy() @ solved.to_numpy()
+        return _entries(base.index, base.columns, x, ("node", time, "x"))[[time, "node", "x"]]
+
+    system = (rows.groupBy("block").applyInPandas(products, matrix)
+              .groupBy("series", "a", "b").agg(F.sum("v").alias("v")))
+    solved = materialize(system.groupBy().applyInPandas(solve, f"a {kind}, b {kind}, v double"))
+    for_blocks = (solved.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                  .join(rows.select("block").distinct(), "block", "left_semi"))
+    return (rows.groupBy("block").cogroup(for_blocks.groupBy("block"))
+            .applyInPandas(correct, f"{time} {kind}, node string, x double"))
+
+
+# ---------------------------------------------------------------------------
+# Crossed groupings
+
+
+def inverse(matrix: DataFrame) -> DataFrame:
+    """Inverse of a small square matrix of entries (a, b, v), in one task."""
+    def invert(part: pd.DataFrame) -> pd.DataFrame:
+        square = part.pivot(index="a", columns="b", values="v").fillna(0.0)
+        square = square.reindex(columns=square.index, fill_value=0.0)
+        return _entries(square.index, square.index, np.linalg.inv(square.to_numpy()), ("a", "b", "v"))
+
+    return matrix.groupBy().applyInPandas(invert, "a string, b string, v double")
+
+
+def reconcile_crossed(values: DataFrame, cells: DataFrame, total: str, time: str = "date",
+                      value_col: str = "base") -> DataFrame:
+    """OLS where each cell adds to a row group and a column group, and both kinds add to ``total``.
+
+    ``values``: (time, node, value_col) on a dense grid; ``cells``: (node, row, column) with the nodes of
+    each cell's groups. There may be any number of row groups: given the column sums and the total,
+    each row is solved on its own by a group-by. That leaves one equation per column group, so
+    columns should be the few groups, such as store types. Groups without cells become 0.
+    Returns (time, node, x).
     """
-    keys = list(keys)
-    n_agg = aggregates.count()
-    if n_agg > MAX_AGGREGATES:
-        raise ValueError(f"{n_agg} aggregate nodes exceed the limit of {MAX_AGGREGATES}")
-    agg_names = broadcast_if_small(aggregates.select("node").withColumn("_agg", F.lit(True)))
-    mem = broadcast_if_small(membership.select(F.col("node").alias("_ra"), "leaf"))
-    y = values.select(*keys, "node", F.col(value_col).alias("_ry"))
-    all_nodes = values.select("node").distinct()
-    if residuals is not None:
-        t_count = residuals.select(*keys).distinct().count()
-        e = residuals.select(*keys, "node", "e")
-        sigma_diag = e.groupBy("node").agg((F.sum(F.col("e") * F.col("e")) / t_count).alias("_rsd"))
-        delta = sigma_diag.select("node", (F.greatest("_rsd", F.lit(WEIGHT_FLOOR))
-                                           - F.lit(1.0 - shrink) * F.col("_rsd")).alias("_rd"))
-        delta = all_nodes.join(delta, "node", "left").select(
-            "node", F.coalesce("_rd", F.lit(WEIGHT_FLOOR)).alias("_rd"))
-    else:
-        delta = (weights.select("node", F.col("w").alias("_rd")) if weights is not None
-                 else all_nodes.select("node", F.lit(1.0).alias("_rd")))
-    delta = broadcast_if_small(delta)
-
-    def aggregate_minus_leaves(frame: DataFrame, col: str) -> DataFrame:
-        """(keys, a, g): frame value of aggregate a minus the sum over its leaves."""
-        leaf_sum = (frame.select(*keys, F.col("node").alias("leaf"), F.col(col).alias("_rv"))
-                    .join(mem, "leaf", "inner").groupBy(*keys, "_ra").agg(F.sum("_rv").alias("_rls")))
-        own = frame.join(agg_names, "node", "inner").select(*keys, F.col("node").alias("_ra"),
-                                                             F.col(col).alias("_rown"))
-        return (own.join(leaf_sum, [*keys, "_ra"], "left")
-                .select(*keys, "_ra", (F.col("_rown") - F.coalesce("_rls", F.lit(0.0))).alias("_rg")))
-
-    # C D C': diagonal of the aggregate's own d plus the d of shared leaves.
-    ld = mem.join(delta.select(F.col("node").alias("leaf"), "_rd"), "leaf", "inner")
-    shared = (ld.alias("p").join(mem.alias("q"), F.col("p.leaf") == F.col("q.leaf"), "inner")
-              .groupBy(F.col("p._ra").alias("_ra"), F.col("q._ra").alias("_rb"))
-              .agg(F.sum("p._rd").alias("_rv")))
-    own_d = (delta.join(agg_names, "node", "inner")
-             .select(F.col("node").alias("_ra"), F.col("node").alias("_rb"), F.col("_rd").alias("_rv")))
-    cwc = shared.unionByName(own_d)
-    if residuals is not None:
-        ce = aggregate_minus_leaves(residuals, "e").cache()
-        gram = (ce.alias("p").join(ce.alias("q"), keys, "inner")
-                .groupBy(F.col("p._ra").alias("_ra"), F.col("q._ra").alias("_rb"))
-                .agg((F.lit(1.0 - shrink) * F.sum(F.col("p._rg") * F.col("q._rg")) / t_count).alias("_rv")))
-        cwc = cwc.unionByName(gram)
-    cwc = cwc.groupBy("_ra", "_rb").agg(F.sum("_rv").alias("_rv"))
-    minv = broadcast_if_small(invert_small(cwc))
-    gap = aggregate_minus_leaves(values, value_col)
-    z = (gap.join(minv.select(F.col("_rb").alias("_ra_in"), F.col("_ra").alias("_ra_out"), "_rv"),
-                  gap["_ra"] == F.col("_ra_in"), "inner")
-         .groupBy(*keys, F.col("_ra_out").alias("_ra")).agg(F.sum(F.col("_rv") * F.col("_rg")).alias("_rz")))
-    # u = C' z: +z on aggregates, minus the sum of z over the aggregates holding a leaf.
-    u_agg = z.select(*keys, F.col("_ra").alias("node"), F.col("_rz").alias("_ru"))
-    u_leaf = (z.join(mem, "_ra", "inner").groupBy(*keys, F.col("leaf").alias("node"))
-              .agg((-F.sum("_rz")).alias("_ru")))
-    u = u_agg.unionByName(u_leaf)
-    correction = u.join(delta, "node", "inner").select(*keys, "node", (F.col("_rd") * F.col("_ru")).alias("_rc"))
-    if residuals is not None:
-        # (1 - shrink)/T * E (C E)' z, computed as E times the (node, aggregate) product.
-        ecet = (e.join(ce.select(*keys, "_ra", "_rg"), keys, "inner")
-                .groupBy("node", "_ra").agg(F.sum(F.col("e") * F.col("_rg")).alias("_rb")))
-        low_rank = (ecet.join(z, "_ra", "inner").groupBy(*keys, "node")
-                    .agg((F.lit(1.0 - shrink) * F.sum(F.col("_rb") * F.col("_rz")) / t_count).alias("_rc")))
-        correction = correction.unionByName(low_rank)
-    correction = correction.groupBy(*keys, "node").agg(F.sum("_rc").alias("_rc"))
-    return (y.join(correction, [*keys, "node"], "left")
-            .select(*keys, "node", (F.col("_ry") - F.coalesce("_rc", F.lit(0.0))).alias("x")))
+    sized = materialize(cells.join(cells.groupBy("row").agg(F.count("*").alias("n")), "row"))
+    share = 1.0 / (1.0 + F.col("n"))
+    both = sized.select("row", "n", F.col("column").alias("a")).join(
+        cells.select("row", F.col("column").alias("b")), "row")
+    columns = sized.groupBy("column").agg(F.count("*").alias("cells"), F.sum(share).alias("share"))
+    top = F.lit(total)
+    matrix = (both.select("a", "b", (-share).alias("v"))
+              .unionAll(columns.select("column", "column", 1.0 + F.col("cells")))
+              .unionAll(columns.select("column", top, "share"))
+              .unionAll(columns.select(top, "column", F.lit(-1.0)))
+              .unionAll(columns.groupBy().agg(F.count("*")).select(top, top, F.lit(1.0)))
+              .groupBy("a", "b").agg(F.sum("v").alias("v")))
+
+    own = values.select(time, "node", F.col(value_col).alias("own"))
+    named = lambda frame, node, value: frame.select(time, F.col("node").alias(node), F.col("own").alias(value))
+    of_total = own.where(F.col("node") == top).select(time, F.col("own").alias("of_total"))
+    pull = F.col("own") + F.col("of_row") + F.col("of_column") + F.col("of_total")
+    pulls = materialize(
+        own.join(sized, "node").join(named(own, "row", "of_row"), [time, "row"])
+        .join(named(own, "column", "of_column").join(of_total, time), [time, "column"])
+        .select(time, "node", "row", "column", "n", pull.alias("pull")))
+    rows = pulls.groupBy(time, "row").agg(F.sum("pull").alias("row_pull"))
+    right = (pulls.join(rows, [time, "row"]).groupBy(time, F.col("column").alias("b"))
+             .agg(F.sum(F.col("pull") - F.col("row_pull") * share).alias("right")))
+    solved = materialize(right.join(inverse(matrix), "b").groupBy(time, F.col("a").alias("node"))
+                         .agg(F.sum(F.col("v") * F.col("right")).alias("x")))
+
+    sums = solved.select(time, F.col("node").alias("column"), F.col("x").alias("column_x")).join(
+        solved.where(F.col("node") == top).select(time, F.col("x").alias("total_x")), time)
+    pulls = pulls.join(sums, [time, "column"])
+    row_x = (F.sum(F.col("pull") - F.col("column_x") - F.col("total_x")) / (1.0 + F.max("n")))
+    rows = pulls.groupBy(time, "row").agg(row_x.alias("row_x"))
+    inner = pulls.join(rows, [time, "row"]).select(
+        time, "node", (F.col("pull") - F.col("row_x") - F.col("column_x") - F.col("total_x")).alias("x"))
+    found = inner.unionByName(solved).unionByName(rows.select(time, F.col("row").alias("node"), F.col("row_x").alias("x")))
+    return (values.select(time, "node").join(found, [time, "node"], "left")
+            .select(time, "node", F.coalesce("x", F.lit(0.0)).alias("x")))

@@ -176,3 +176,22 @@ def grouped_sales_panel(inp: Inputs) -> DataFrame:
     grouping = (F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "class")
                 .when(F.col("_gid") == 2, "store_type").otherwise("cell"))
     return g.select("date", grouping.alias("grouping"), "class", "store_type", "unit_sales")
+
+
+def store_geo_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CLEANING sales of each store, city, state and all stores together.
+
+    A city belongs to its state, so one name in two states is two cities. Place names lose outer spaces.
+    """
+    inp = Inputs(spark, data_dir)
+    places = inp.stores.select("store_nbr", F.trim("state").alias("state"), F.trim("city").alias("city"))
+    items = prepare.family_items(inp.products).select("item_nbr")
+    sales = inp.sales.select("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion")
+    per_store = prepare.aggregate_sales(sales.join(items, "item_nbr", "left_semi"), ("date", "store_nbr"))
+    tiers = [["date"], ["date", "state"], ["date", "state", "city"], ["date", "state", "city", "store_nbr"]]
+    rolled = (per_store.join(places, "store_nbr")
+              .groupingSets(tiers, "date", "state", "city", "store_nbr")
+              .agg(F.grouping_id().alias("left_out"), F.sum("unit_sales").alias("unit_sales")))
+    tier = (F.when(F.col("left_out") == 0, "store").when(F.col("left_out") == 1, "city")
+            .when(F.col("left_out") == 3, "state").otherwise("total"))
+    return rolled.select("date", tier.alias("tier"), "state", "city", "store_nbr", "unit_sales")

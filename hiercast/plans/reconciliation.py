@@ -22,7 +22,7 @@ from hiercast.operators import reconcile
 from hiercast.operators.forecasts import TEST_START
 from hiercast.plans.common import actuals, frame, grid_and_tree, save, tree_weights
 from hiercast.plans.inputs import Inputs
-from hiercast.session import run_folder
+from hiercast.session import materialize, run_folder
 from hiercast.sources.schemas import FORECASTS
 from hiercast.sources.tables import write_table
 
@@ -222,12 +222,9 @@ def reconcile_mint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     grid, tree = grid_and_tree(f)
     grid = grid.cache()
     values = grid.select("date", F.col("level").alias("node"), "base")
-    members = reconcile.leaf_membership(tree)
-    aggregates = tree.filter(~F.col("is_leaf")).select("node")
-    agg_members = members.join(aggregates, "node", "inner")
     resid = grid.select("date", F.col("level").alias("node"),
                         (F.col("actual") - F.col("base")).alias("e"))
-    x = reconcile.reconcile_constrained(values, agg_members, aggregates, residuals=resid)
+    x = reconcile.reconcile_mint(values, tree, resid)
     out = grid.withColumnRenamed("level", "node").join(x, ["date", "node"], "inner")
     return out.select("date", F.col("node").alias("level"), "tier", "observed",
                       F.col("x").alias("predicted_reconcil"))
@@ -265,6 +262,27 @@ def compare_saved_forecasts(spark: SparkSession, forecasts_path: str, report_pat
     return save(spark, table, "rmse_report", path=report_path)
 
 
+def reconciled_rmse_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error per calendar month, method and tier, pooled over the observed cells."""
+    rec = _reconciled_all(frame(Inputs(spark, data_dir))).filter("observed")
+    methods = {"base": "base", "bu": "bu", "ols": "ols", "wlsv": "wlsv"}
+    values = F.explode(F.create_map(*[part for name, column in methods.items()
+                                      for part in (F.lit(name), F.col(column))])).alias("method", "value")
+    long = rec.select(F.trunc("date", "month").alias("month"), "tier", "actual", values)
+    return evaluate.rmse_by(long, ["month", "method", "tier"], value="value")
+
+
+def reconciled_prediction_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80% and 95% intervals around the variance-weighted forecasts, and how many actuals they hold."""
+    f = frame(Inputs(spark, data_dir))
+    grid, tree = grid_and_tree(f)
+    weights = tree_weights(f)
+    values = grid.select("date", F.col("level").alias("node"), "base")
+    x = reconcile.reconcile_tree(values, tree, weights).withColumnRenamed("node", "level")
+    rows = grid.join(x, ["date", "level"]).withColumnRenamed("x", "predicted_reconcil")
+    return evaluate.prediction_intervals(rows)
+
+
 def wide_forecast_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, actual and residual per date with one column per level (three wide tables)."""
     f = frame(Inputs(spark, data_dir))
@@ -287,9 +305,8 @@ def reconcile_grouped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from hiercast.operators.features import previous_value
     from hiercast.plans.etl import grouped_sales_panel
-    from hiercast.session import materialize
 
-    panel = grouped_sales_panel(Inputs(spark, data_dir))
+    panel = materialize(grouped_sales_panel(Inputs(spark, data_dir)))
     node = F.concat_ws("|", "grouping", F.coalesce(F.col("class").cast("string"), F.lit("")),
                        F.coalesce("store_type", F.lit("")))
     keyed = panel.withColumn("node", node)
@@ -299,21 +316,10 @@ def reconcile_grouped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = materialize(keyed.select("node", "grouping", "class", "store_type").distinct()
                          .join(frame_df.select("node").distinct(), "node", "left_semi"))
     grid = materialize(fc.dense_grid(frame_df, key="node"))
-    cells = groups.filter(F.col("grouping") == "cell")
-    by_class = cells.join(groups.filter(F.col("grouping") == "class")
-                          .select(F.col("node").alias("agg"), "class"), "class", "inner")
-    by_type = cells.join(groups.filter(F.col("grouping") == "store_type")
-                         .select(F.col("node").alias("agg"), "store_type"), "store_type", "inner")
-    totals = groups.filter(F.col("grouping") == "total").select(F.col("node").alias("agg"))
-    total_name = totals.select(F.max("agg")).scalar()
-    total_members = (cells.select(total_name.alias("node"), F.col("node").alias("leaf"))
-                     .filter(F.col("node").isNotNull()))
-    membership = (by_class.select(F.col("agg").alias("node"), F.col("node").alias("leaf"))
-                  .unionByName(by_type.select(F.col("agg").alias("node"), F.col("node").alias("leaf")))
-                  .unionByName(total_members))
-    aggregates = groups.filter(F.col("grouping") != "cell").select("node")
-    x = reconcile.reconcile_constrained(grid.select("date", "node", "base"), materialize(membership),
-                                        aggregates)
+    cells = groups.filter(F.col("grouping") == "cell").select(
+        "node", F.concat_ws("|", F.lit("class"), F.col("class").cast("string"), F.lit("")).alias("row"),
+        F.concat_ws("|", F.lit("store_type"), F.lit(""), F.coalesce("store_type", F.lit(""))).alias("column"))
+    x = reconcile.reconcile_crossed(grid.select("date", "node", "base"), cells, total="total||")
     return (grid.join(x, ["date", "node"], "inner").join(groups, "node", "inner")
             .select("date", "grouping", "class", "store_type", "observed", "actual",
                     F.col("x").alias("predicted_reconcil")))

@@ -6,7 +6,6 @@ dense results come from NumPy on the full summing matrix.
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hiercast.operators import reconcile
 
@@ -94,38 +93,45 @@ def test_coherent_input_is_unchanged_and_idempotent(spark):
         assert bu[f"n{i}"] == pytest.approx(coherent[i], abs=1e-9)
 
 
-def crossed_structure(n_a=3, n_b=2):
-    """Total, n_a classes, n_b types and n_a*n_b cells; rows of S in that order."""
+def crossed_structure(spark, n_a, n_b, missing=()):
+    """Total, n_a classes, n_b types and their cells without ``missing``; rows of S in that order."""
     names = ["total"] + [f"a{i}" for i in range(n_a)] + [f"b{j}" for j in range(n_b)]
-    cells = [(i, j) for i in range(n_a) for j in range(n_b)]
-    names += [f"c{i}{j}" for i, j in cells]
-    s = np.zeros((len(names), len(cells)))
+    cells = [(i, j) for i in range(n_a) for j in range(n_b) if (i, j) not in missing]
+    s = np.zeros((len(names) + len(cells), len(cells)))
     for col, (i, j) in enumerate(cells):
-        s[0, col] = s[1 + i, col] = s[1 + n_a + j, col] = 1.0
-        s[1 + n_a + n_b + col, col] = 1.0
-    members = [(names[0], f"c{i}{j}") for i, j in cells]
-    members += [(f"a{i}", f"c{i}{j}") for i, j in cells]
-    members += [(f"b{j}", f"c{i}{j}") for i, j in cells]
-    return names, s, members, 1 + n_a + n_b
+        s[0, col] = s[1 + i, col] = s[1 + n_a + j, col] = s[len(names) + col, col] = 1.0
+    members = spark.createDataFrame([(f"c{i}-{j}", f"a{i}", f"b{j}") for i, j in cells],
+                                    "node string, row string, column string")
+    return names + [f"c{i}-{j}" for i, j in cells], s, members
 
 
-def test_constrained_ols_matches_dense_on_crossed_groups(spark):
+@pytest.mark.parametrize("missing", [(), ((0, 1), (2, 0)), ((1, 0), (1, 1))])
+def test_crossed_ols_matches_dense(spark, missing):
     rng = np.random.default_rng(5)
-    names, s, members, n_agg = crossed_structure()
+    names, s, members = crossed_structure(spark, 3, 2, missing)
     yhat = {d: rng.normal(20, 6, len(names)) for d in range(4)}
     values = spark.createDataFrame([(d, n, float(v)) for d, vec in yhat.items()
                                     for n, v in zip(names, vec)], "d int, node string, base double")
-    membership = spark.createDataFrame(members, "node string, leaf string")
-    aggregates = spark.createDataFrame([(n,) for n in names[:n_agg]], "node string")
     got = {(r["d"], r["node"]): r["x"] for r in
-           reconcile.reconcile_constrained(values, membership, aggregates, keys=("d",)).collect()}
+           reconcile.reconcile_crossed(values, members, "total", time="d").collect()}
     for d, vec in yhat.items():
         x = s @ np.linalg.solve(s.T @ s, s.T @ vec)
         for n, v in zip(names, x):
             assert got[(d, n)] == pytest.approx(v, abs=1e-8)
 
 
-def test_mint_matches_dense_shrunk_covariance(spark):
+def test_crossed_ols_takes_thousands_of_classes(spark):
+    rng = np.random.default_rng(6)
+    names, s, members = crossed_structure(spark, 2500, 2)
+    leaves = rng.normal(20, 6, s.shape[1])
+    values = spark.createDataFrame([(0, n, float(v)) for n, v in zip(names, s @ leaves)],
+                                   "d int, node string, base double")
+    got = {r["node"]: r["x"] for r in reconcile.reconcile_crossed(values, members, "total", time="d").collect()}
+    assert [got[n] for n in names] == pytest.approx(list(s @ leaves), abs=1e-5)  # coherent values stay
+
+
+@pytest.mark.parametrize("block", [3, 500])
+def test_mint_matches_dense_shrunk_covariance(spark, monkeypatch, block):
     rng = np.random.default_rng(9)
     parents, leaves, s = random_tree(rng, 8)
     n = len(parents)
@@ -137,13 +143,11 @@ def test_mint_matches_dense_shrunk_covariance(spark):
     w = 0.5 * sigma
     np.fill_diagonal(w, np.maximum(np.diag(sigma), 1e-6))
     tree, _, values = tree_frames(spark, parents, leaves, np.ones(n), yhat)
-    members = reconcile.leaf_membership(tree)
-    aggregates = tree.filter(~F.col("is_leaf")).select("node")
-    agg_members = members.join(aggregates, "node", "inner")
     res_df = spark.createDataFrame([(d, f"n{i}", float(resid[d][i])) for d in range(dates)
                                     for i in range(n)], "k int, node string, e double")
-    got = {(r["k"], r["node"]): r["x"] for r in reconcile.reconcile_constrained(
-        values, agg_members, aggregates, keys=("k",), residuals=res_df).collect()}
+    monkeypatch.setattr(reconcile, "BLOCK_SERIES", block)
+    got = {(r["k"], r["node"]): r["x"] for r in
+           reconcile.reconcile_mint(values, tree, res_df, time="k").collect()}
     winv = np.linalg.inv(w)
     for d in range(dates):
         x = s @ np.linalg.solve(s.T @ winv @ s, s.T @ winv @ yhat[d])
