@@ -3,10 +3,9 @@
 from hiercast.sources.schemas import SCHEMAS
 from hiercast.sources.tables import (
     load_csv,
-    range_source,
     read_table,
     write_csv,
     write_table,
 )
 
-__all__ = ["SCHEMAS", "load_csv", "range_source", "read_table", "write_csv", "write_table"]
+__all__ = ["SCHEMAS", "load_csv", "read_table", "write_csv", "write_table"]

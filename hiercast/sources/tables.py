@@ -79,8 +79,3 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write a headed CSV folder, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)
     return path
-
-
-def range_source(spark: SparkSession, start: int, end: int) -> DataFrame:
-    """Ids ``start`` to ``end - 1`` as a one-column ``id`` table."""
-    return spark.range(start, end)
