@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiercast.llm.rows import held, identity
+from hiercast.llm.rows import held, identity, without
 from hiercast.session import scratch_table
 
 #: Digits, a to z and everything beyond ASCII; texts are lower-cased in A to Z first.
@@ -97,6 +97,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     empty texts have no words; items without words match nothing; items with a null id
     add to n_hit but not to the items. Equal rows get equal results.
     """
+    return matched_documents(docs, benchmark, key, text, item, item_text, window).drop("doc")
+
+
+def matched_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                      item: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    """The columns of ``contamination`` after each document's identity ``doc``."""
     found = scratch_table(passages(benchmark, item, item_text, window), "benchmark-passages")
     phrases = scratch_table(found.select("phrase").distinct()
                             .withColumn("phrase_id", F.monotonically_increasing_id()), "benchmark-phrases")
@@ -115,15 +121,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     listed = F.coalesce("items", F.array().cast("array<string>"))
     number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     return (ends.join(hits, "doc", "left").join(items, "doc", "left").join(close, "doc", "left").select(
-        F.col("doc.key").alias("doc_id"), F.col("position").cast("long").alias("n_words"), number("n_hit"),
+        "doc", F.col("doc.key").alias("doc_id"), F.col("position").cast("long").alias("n_words"), number("n_hit"),
         F.size(listed).cast("long").alias("n_items"), F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), number("n_near")))
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no passage of the benchmark, with all their columns.
-
-    Rows without a key count as one document here: one contaminated row removes them all.
-    """
-    found = contamination(docs, benchmark, key, **options).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, docs[key].eqNullSafe(found["doc_id"]), "left_anti")
+def clean_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents that hold no passage of the benchmark, with all their columns."""
+    return without(docs, matched_documents(docs, benchmark, key, text, **options).where("contaminated"), key, text)

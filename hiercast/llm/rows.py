@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiercast.session import scratch_table
+
 ROW = "row"
 
 
@@ -40,3 +42,12 @@ def held(stored: DataFrame) -> DataFrame:
     A larger one is left to the planner, which then shuffles both sides.
     """
     return F.broadcast(stored) if stored.count() <= HELD_ROWS else stored
+
+
+def without(docs: DataFrame, found: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``docs`` whose identity is not in ``found`` (doc), with all their columns.
+
+    Other texts under the same key stay, and so do other rows without a key.
+    """
+    gone = held(scratch_table(found.select("doc").distinct(), "rejected-documents"))
+    return unpacked(packed(docs, doc=identity(key, text)).join(gone, "doc", "left_anti"), docs.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiercast.llm.components import connected_components
-from hiercast.llm.rows import identity
+from hiercast.llm.rows import held, identity, packed, unpacked, without
 from hiercast.llm.wordhash import Words, mixed, shingles, text_slices
 from hiercast.session import scratch_table
 
@@ -149,6 +149,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Equal texts are compared once. N-grams are compared by 32-bit hashes, texts as a whole by 64-bit ones.
     """
+    every = document_classes(docs, key, text, threshold, ngram, seed).select(
+        F.col("doc.key").alias("doc_id"), "text_id", "class", "n_links")
+    named = every.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).where("class IS NOT NULL")
+    alone = F.col("text_id").isNull()
+    return every.join(named, "class", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+
+
+def document_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
+                     ngram: int = NGRAM, seed: int = 3) -> DataFrame:
+    """(doc, text_id, class, n_links) of each document, stored; all but ``doc`` are null without words."""
     bands, rows = banding(threshold)
     sketched = scratch_table(sketches(docs, key, text, ngram, bands, rows, seed), "sketches")
     texts = sketched.where("text_id IS NOT NULL").groupBy("text_id").agg(
@@ -184,27 +197,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
                .select("text_id", F.coalesce("root", "text_id").alias("class"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    every = scratch_table(sketched.select(F.col("doc.key").alias("doc_id"), "text_id").join(of_text, "text_id", "left"), "classes")
-    named = every.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).where("class IS NOT NULL")
-    alone = F.col("text_id").isNull()
-    return every.join(named, "class", "left").select(
-        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+    return scratch_table(sketched.select("doc", "text_id").join(of_text, "text_id", "left"), "classes")
 
 
 def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without those that resemble another: of each class the smallest key stays.
 
-    All columns are kept. A key that occurs in several rows of a class stays once. Rows without a key
-    stay, as nothing tells them apart.
+    All columns are kept. A row without a key stays only if its whole class has none. Rows equal in key and
+    text stay once; different texts under one key are judged apart. Texts without words all stay.
     """
-    found = scratch_table(similar_documents(docs, key, text, **options).where("doc_id IS NOT NULL"), "similar-documents")
-    later = found.where("doc_id != class_id").select(F.col("doc_id").alias(key)).distinct()
-    kept = docs.join(later, key, "left_anti").select(docs.columns)
-    repeated = scratch_table(found.groupBy("doc_id", "class_id").count().where("count > 1")
-                             .select(F.col("doc_id").alias(key)).distinct(), "repeated-keys")
+    every = document_classes(docs, key, text, **options).where("class IS NOT NULL").select("doc", "class")
+    smallest = F.min(F.struct(F.col("doc.key").isNull().alias("keyless"), F.col("doc")))
+    firsts = every.groupBy("class").agg(smallest.getField("doc").alias("first"), F.count("*").alias("size")).where("size > 1")
+    shared = every.join(held(scratch_table(firsts.drop("size"), "first-documents")), "class")
+    kept = without(docs, shared.where("doc != first"), key, text)
+    repeated = scratch_table(shared.where("doc = first").groupBy("doc").count().where("count > 1").select("doc"), "repeated-documents")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
-    return kept.join(repeated, key, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    rows = packed(kept, doc=identity(key, text))
+    once = rows.join(held(repeated), "doc", "left_semi").dropDuplicates(["doc"])
+    return unpacked(rows.join(held(repeated), "doc", "left_anti").unionByName(once), docs.columns)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiercast.llm.rows import identity, without
 from hiercast.llm.similarity_join import sketches
 from hiercast.llm.wordhash import LETTERS, Words, text_slices
 from hiercast.session import scratch_table
@@ -234,11 +235,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = REJEC
     indexed term with any example, such as an empty or null one, gets the toxic share of such examples.
     Without examples of both labels every score is 0.
     """
+    return scored_documents(docs, labels, threshold, sample).select(
+        F.col("doc.key").alias("doc_id"), "held_out", "score", "predicted", "evidence")
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float, sample: int = SAMPLE) -> DataFrame:
+    """The scores of ``toxicity_scores`` with each document's identity ``doc`` in place of its id."""
     model = fitted(docs, labels, sample)
-    base = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    base = docs.select(identity("doc_id", "text").alias("doc"), held_out(F.col("doc_id")).alias("held_out"), "text")
     nothing = F.array().cast("array<struct<doc_id:long,cosine:float,toxic:int>>")
     if model is None:
-        return base.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), nothing.alias("evidence"))
+        return base.select("doc", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), nothing.alias("evidence"))
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float32()), ("toxic", pa.int32())]))
 
@@ -254,14 +261,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = REJEC
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(score)), batch.column(1).slice(first, len(score)), pa.array(score.astype(float)),
                      pa.array((score >= threshold).astype(np.int32)), pa.array(near, kind)],
-                    ["doc_id", "held_out", "score", "predicted", "evidence"])
+                    ["doc", "held_out", "score", "predicted", "evidence"])
 
-    key = base.schema["doc_id"].dataType.simpleString()
-    return base.mapInArrow(scored, f"doc_id {key}, held_out boolean, score double, predicted int, "
+    kind_of_doc = base.schema["doc"].dataType.simpleString()
+    return base.mapInArrow(scored, f"doc {kind_of_doc}, held_out boolean, score double, predicted int, "
                                    "evidence array<struct<doc_id:long,cosine:float,toxic:int>>")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, threshold: float = REJECTED) -> DataFrame:
     """The documents that are not rejected as toxic, with all their columns."""
-    rejected = toxicity_scores(docs, labels, threshold).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    return without(docs, scored_documents(docs, labels, threshold).where("predicted = 1"), "doc_id", "text")

@@ -45,3 +45,11 @@ def test_no_documents_and_no_benchmark(spark, docs, documents, no_docs):
     assert decontamination.contamination(no_docs, nothing).count() == 0
     found = decontamination.contamination(docs, nothing)
     assert found.count() == len(documents) and found.where("contaminated").count() == 0
+
+
+def test_only_the_contaminated_text_of_a_key_goes(spark):
+    leak = "one two three four five six seven eight nine ten eleven"
+    rows = [(5, leak), (5, "something else"), (None, f"so {leak}"), (None, "a clean text"), (None, None), (6, leak)]
+    kept = decontamination.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                                           spark.createDataFrame([(1, leak)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(5, "something else"), (None, "a clean text"), (None, None)}

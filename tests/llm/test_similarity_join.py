@@ -63,3 +63,11 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_one_text_of_each_class_stays(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "abcd")
+    rows = [(1, a), (5, a), (5, b), (None, a), (None, c), (None, c), (7, d), (7, d), (8, None), (None, ""), (None, None)]
+    kept = similarity_join.one_of_each_class(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    wanted = [(1, a), (5, b), (None, c), (7, d), (8, None), (None, ""), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))

@@ -49,3 +49,12 @@ def test_no_documents_and_no_labels(spark, docs, documents, no_docs):
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.toxicity_scores(no_docs, nothing).count() == 0
     assert toxicity.toxicity_scores(docs, nothing).where("score = 0").count() == len(documents)
+
+
+def test_only_the_toxic_text_of_a_key_is_rejected(spark):
+    docs, labels = corpus()
+    same = [(3000, "grumbo", "toxic"), (3000, "balbel bilbol", "clean"), (None, "grumbo", "toxic"), (None, "balbel", "clean"), (None, None, "clean")]
+    schema = "doc_id long, text string, row string"
+    kept = toxicity.accepted_documents(spark.createDataFrame(docs[:900] + same, schema),
+                                       spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert sorted(r.row for r in kept.where("row != 'row'").collect()) == ["clean"] * 3
