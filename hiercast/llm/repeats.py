@@ -3,6 +3,8 @@
 A string of 100 bytes contains an anchor, its 20-byte piece with the smallest hash, wherever it
 stands. So copies of a string always meet at their anchor. Stretches around an anchor that are the same
 everywhere need no closer look. The rest goes into suffix arrays, where equal strings are neighbours.
+An anchor with more surroundings than one suffix array holds is dealt over several; the strings that come
+first in each of them are then compared across them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiercast.llm.rows import identity
+from hiercast.llm.rows import held, identity
 from hiercast.llm.suffix_array import suffix_array
 from hiercast.llm.wordhash import Ranges, text_slices
 from hiercast.session import scratch_table
@@ -25,6 +27,8 @@ from hiercast.session import scratch_table
 LENGTH, ANCHOR = 100, 20
 #: Bytes of text in one suffix array, on average.
 SHARD_BYTES = 2 << 20
+#: Bytes of a stretch, on average.
+STRETCH_BYTES = 140
 #: Repeated anchors that every task may hold, at 9 bytes each; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -76,30 +80,33 @@ def anchored(docs: DataFrame) -> DataFrame:
 
 
 def cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(anchor, doc, start, bytes) of the stretches ``wanted`` (doc, pieces) of the texts."""
+    """(shard, doc, start, bytes) of the stretches ``wanted`` (doc, pieces) of the texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, pieces = batch.column(0), batch.column(2).to_pylist()
             for first, data, offsets in text_slices(batch.column(1)):
-                owner, anchor, start, found = [], [], [], []
+                owner, shard, start, found = [], [], [], []
                 for row, low in enumerate(offsets[:-1], first):
                     for piece in pieces[row]:
                         at = low + piece["start"]
                         owner.append(row)
-                        anchor.append(piece["anchor"])
+                        shard.append(piece["shard"])
                         start.append(piece["start"])
                         found.append(data[at:at + piece["strings"] + LENGTH - 1].tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor, pa.int64()), ids.take(pa.array(owner, pa.int64())), pa.array(start, pa.int32()),
-                     pa.array(found, pa.binary())], ["anchor", "doc", "start", "bytes"])
+                    [pa.array(shard, pa.int64()), ids.take(pa.array(owner, pa.int64())), pa.array(start, pa.int32()),
+                     pa.array(found, pa.binary())], ["shard", "doc", "start", "bytes"])
 
     kind = docs.schema["doc"].dataType.simpleString()
     return docs.join(wanted, "doc").select("doc", "text", "pieces").mapInArrow(
-        cut, f"anchor long, doc {kind}, start int, bytes binary")
+        cut, f"shard long, doc {kind}, start int, bytes binary")
 
 
 def later_strings(rows: pa.Table) -> pa.Table:
-    """(doc, start, end) of the strings in these stretches that also start earlier in one of them.
+    """(doc, start, end, string) of the strings in these stretches that also start earlier in one of them.
+
+    ``string`` is null there. From a negative shard, which has only a part of its anchors' stretches, the
+    first of each equal strings follows too, with its hash as ``string``.
 
     All stretches form one text with an end mark after each. In its suffix array, equal strings are
     neighbours; the common prefix of a suffix with its predecessor is taken in text order, up to ``LENGTH``.
@@ -139,8 +146,12 @@ def later_strings(rows: pa.Table) -> pa.Table:
     new = np.flatnonzero(np.append(True, np.diff(later) != 1)) if len(later) else later
     low = later[new]
     high = later[np.append(new[1:], len(later)) - 1] if len(later) else later
-    return pa.table({"doc": rows["doc"].take(pa.array(owner[low])), "start": place[low].astype(np.int32),
-                     "end": (place[high] + LENGTH).astype(np.int32)})
+    opening = ranked[key[ranked] == earliest] if rows["shard"][0].as_py() < 0 else ranked[:0]
+    at, last = np.concatenate([low, opening]), np.concatenate([high, opening])
+    string = np.concatenate([np.zeros(len(low), np.int64), prefix[opening].view(np.int64)])
+    return pa.table({"doc": rows["doc"].take(pa.array(owner[at])), "start": place[at].astype(np.int32),
+                     "end": (place[last] + LENGTH).astype(np.int32),
+                     "string": pa.array(string, mask=np.arange(len(at)) < len(low))})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -157,12 +168,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = met.join(firsts.select("anchor", "content", "first"), ["anchor", "content"]).where(place != F.col("first"))
 
     mixed = firsts.where("mixed").select("anchor", "first.doc", "first.start", "strings")
-    shards = max(1, -(-mixed.count() * 140 // SHARD_BYTES))
-    wanted = mixed.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
-    cut = cut_out(docs, wanted).withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    most = max(1, SHARD_BYTES // STRETCH_BYTES)
+    crowded = scratch_table(mixed.groupBy("anchor").count().where(F.col("count") > most), "crowded-anchors")
+    shards = max(1, -(-mixed.count() // most))
+    dealt = -1 - F.pmod(F.xxhash64("doc", "start"), F.lit(shards))
+    mixed = mixed.join(held(crowded), "anchor", "left").withColumn(
+        "shard", F.when(F.col("count").isNull(), F.pmod("anchor", F.lit(shards))).otherwise(dealt).cast("long"))
+    wanted = mixed.groupBy("doc").agg(F.collect_list(F.struct("shard", "start", "strings")).alias("pieces"))
     kind = docs.schema["doc"].dataType.simpleString()
-    sorted_ = cut.groupBy("shard").applyInArrow(later_strings, f"doc {kind}, start int, end int")
-    return copies.select("doc", "start", end).unionAll(sorted_)
+    sorted_ = cut_out(docs, wanted).groupBy("shard").applyInArrow(later_strings, f"doc {kind}, start int, end int, string long")
+    found = copies.select("doc", "start", end)
+    if crowded.isEmpty():
+        return found.unionAll(sorted_.select("doc", "start", "end"))
+    sorted_ = scratch_table(sorted_, "later-strings")
+    opening = sorted_.where("string IS NOT NULL")
+    earliest = opening.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = opening.join(earliest, "string").where(place != F.col("first"))
+    return found.unionAll(sorted_.where("string IS NULL").select("doc", "start", "end")).unionAll(later.select("doc", "start", "end"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -45,3 +45,22 @@ def test_removed_bytes_match_plain_search(spark, documents, monkeypatch):
 def test_odd_rows(docs, documents, no_docs):
     assert repeats.repeat_digest(docs).count() == len(documents)
     assert repeats.repeat_digest(no_docs).count() == 0
+
+
+def test_a_passage_with_many_surroundings_takes_several_suffix_arrays(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 5000)
+    plain = repeats.later_strings
+
+    def measured(rows):
+        (tmp_path / f"{rows['shard'][0]}-{rows.num_rows}").touch()
+        return plain(rows)
+
+    monkeypatch.setattr(repeats, "later_strings", measured)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choice("abcd ,") for _ in range(n))
+    passage, edges = prose(130), [prose(40) for _ in range(9)]
+    rows = [(i, prose(30) + rng.choice(edges) + passage + rng.choice(edges) + prose(30)) for i in range(400)]
+    found = repeats.repeat_digest(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected(rows)
+    sizes = [int(p.name.rsplit("-", 1)[1]) for p in tmp_path.iterdir()]
+    assert len(sizes) > 5 and max(sizes) < 200
