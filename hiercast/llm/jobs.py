@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiercast.llm import (decontamination, language_model, mixing, neighbours, repeats, secrets, sharding,
-                          similarity_join, toxicity)
+from hiercast.llm import (copies, decontamination, language_model, mixing, neighbours, phrases, repeats, secrets,
+                          sharding, similarity_join, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,13 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without text that repeats earlier text."""
     return repeats.repeat_digest(table(spark, data_dir, "documents"))
+
+
+def copy_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and which of them stays."""
+    return copies.copy_groups(table(spark, data_dir, "documents"))
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words mostly occur together."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
