@@ -346,50 +346,108 @@ def inverse(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy().applyInPandas(invert, "a string, b string, v double")
 
 
-def reconcile_crossed(values: DataFrame, cells: DataFrame, total: str, time: str = "date",
-                      value_col: str = "base") -> DataFrame:
-    """OLS where each cell adds to a row group and a column group, and both kinds add to ``total``.
+def reconcile_crossed(values: DataFrame, cells: DataFrame, total: str, weights: DataFrame | None = None,
+                      time: str = "date", value_col: str = "base") -> DataFrame:
+    """Weighted least squares where each cell adds to a row group and a column group, and all cells to ``total``.
 
     ``values``: (time, node, value_col) on a dense grid; ``cells``: (node, row, column) with the nodes of
-    each cell's groups. There may be any number of row groups: given the column sums and the total,
-    each row is solved on its own by a group-by. That leaves one equation per column group, so
-    columns should be the few groups, such as store types. Groups without cells become 0.
+    each cell's groups; ``weights``: (node, w) with w > 0, or None for OLS. A group that has no values of its
+    own sets no condition; one without cells becomes 0.
+
+    Each group pulls its cells by one number per date. The pull of a row group follows from those of the columns
+    and the total by a group-by, so there may be any number of rows. What is left to solve is one equation per
+    column group and one for the total; columns should be the few groups, such as store types.
     Returns (time, node, x).
     """
-    sized = materialize(cells.join(cells.groupBy("row").agg(F.count("*").alias("n")), "row"))
-    share = 1.0 / (1.0 + F.col("n"))
-    both = sized.select("row", "n", F.col("column").alias("a")).join(
-        cells.select("row", F.col("column").alias("b")), "row")
-    columns = sized.groupBy("column").agg(F.count("*").alias("cells"), F.sum(share).alias("share"))
-    top = F.lit(total)
-    matrix = (both.select("a", "b", (-share).alias("v"))
-              .unionAll(columns.select("column", "column", 1.0 + F.col("cells")))
-              .unionAll(columns.select("column", top, "share"))
-              .unionAll(columns.select(top, "column", F.lit(-1.0)))
-              .unionAll(columns.groupBy().agg(F.count("*")).select(top, top, F.lit(1.0)))
+    own = values.select(time, "node", F.col(value_col).alias("own"))
+    nodes = own.select("node").distinct()
+    nodes = materialize(nodes.withColumn("w", F.lit(1.0)) if weights is None else nodes.join(weights.select("node", "w"), "node"))
+    named = lambda name, w: nodes.select(F.col("node").alias(name), F.col("w").alias(w))
+    sized = materialize(cells.join(nodes, "node"))
+    # The column group and the total of each cell, as far as they have values.
+    ends = (sized.select("node", "row", "w", F.explode(F.array("column", F.lit(total))).alias("a"))
+            .join(nodes.select(F.col("node").alias("a")), "a", "left_semi"))
+    shared = ends.groupBy("row", "a").agg(F.sum("w").alias("shared"))
+    rows = sized.groupBy("row").agg(F.sum("w").alias("of_cells")).join(named("row", "row_w"), "row")
+    rows = materialize(rows.select("row", "row_w", (1.0 / (F.col("row_w") + F.col("of_cells"))).alias("k")))
+    shared = materialize(shared)
+
+    other = lambda frame, value: frame.withColumnsRenamed({"a": "b", value: "other"})
+    matrix = (ends.join(other(ends, "w").select("node", "b"), "node").select("a", "b", F.col("w").alias("v"))
+              .unionAll(shared.join(other(shared, "shared"), "row").join(rows, "row")
+                        .select("a", "b", (-F.col("k") * F.col("shared") * F.col("other")).alias("v")))
+              .unionAll(ends.select("a").distinct().join(named("a", "w"), "a").select("a", "a", "w"))
               .groupBy("a", "b").agg(F.sum("v").alias("v")))
 
-    own = values.select(time, "node", F.col(value_col).alias("own"))
-    named = lambda frame, node, value: frame.select(time, F.col("node").alias(node), F.col("own").alias(value))
-    of_total = own.where(F.col("node") == top).select(time, F.col("own").alias("of_total"))
-    pull = F.col("own") + F.col("of_row") + F.col("of_column") + F.col("of_total")
-    pulls = materialize(
-        own.join(sized, "node").join(named(own, "row", "of_row"), [time, "row"])
-        .join(named(own, "column", "of_column").join(of_total, time), [time, "column"])
-        .select(time, "node", "row", "column", "n", pull.alias("pull")))
-    rows = pulls.groupBy(time, "row").agg(F.sum("pull").alias("row_pull"))
-    right = (pulls.join(rows, [time, "row"]).groupBy(time, F.col("column").alias("b"))
-             .agg(F.sum(F.col("pull") - F.col("row_pull") * share).alias("right")))
-    solved = materialize(right.join(inverse(matrix), "b").groupBy(time, F.col("a").alias("node"))
-                         .agg(F.sum(F.col("v") * F.col("right")).alias("x")))
-
-    sums = solved.select(time, F.col("node").alias("column"), F.col("x").alias("column_x")).join(
-        solved.where(F.col("node") == top).select(time, F.col("x").alias("total_x")), time)
-    pulls = pulls.join(sums, [time, "column"])
-    row_x = (F.sum(F.col("pull") - F.col("column_x") - F.col("total_x")) / (1.0 + F.max("n")))
-    rows = pulls.groupBy(time, "row").agg(row_x.alias("row_x"))
-    inner = pulls.join(rows, [time, "row"]).select(
-        time, "node", (F.col("pull") - F.col("row_x") - F.col("column_x") - F.col("total_x")).alias("x"))
-    found = inner.unionByName(solved).unionByName(rows.select(time, F.col("row").alias("node"), F.col("row_x").alias("x")))
-    return (values.select(time, "node").join(found, [time, "node"], "left")
+    inner = materialize(own.join(sized, "node"))
+    row_sums = inner.groupBy(time, "row").agg(F.sum("own").alias("cell_sum"))
+    gap = (row_sums.join(own.withColumnsRenamed({"node": "row", "own": "row_own"}), [time, "row"]).join(rows, "row")
+           .select(time, "row", "row_w", "k", ((F.col("cell_sum") - F.col("row_own")) * F.col("k")).alias("gap")))
+    gap = materialize(gap)
+    right = (own.join(ends.select("node", "a"), "node").select(time, "a", "own")
+             .unionAll(own.join(ends.select(F.col("a").alias("node")).distinct(), "node").select(time, "node", -F.col("own")))
+             .unionAll(gap.join(shared, "row").select(time, "a", -F.col("shared") * F.col("gap")))
+             .groupBy(time, F.col("a").alias("b")).agg(F.sum("own").alias("right")))
+    pulls = materialize(right.join(inverse(matrix), "b").groupBy(time, F.col("a").alias("node"))
+                        .agg(F.sum(F.col("v") * F.col("right")).alias("pull")))
+
+    on_rows = (shared.join(pulls.withColumnRenamed("node", "a"), "a")
+               .groupBy(time, "row").agg(F.sum(F.col("shared") * F.col("pull")).alias("held")))
+    on_rows = (gap.join(on_rows, [time, "row"], "left")
+               .select(time, F.col("row").alias("node"), (F.col("gap") - F.col("k") * F.coalesce("held", F.lit(0.0))).alias("pull")))
+    pulls = materialize(pulls.unionByName(on_rows))
+    pull_of = lambda name: pulls.withColumnsRenamed({"node": name, "pull": f"{name}_pull"})
+    of_total = pulls.where(F.col("node") == total).select(time, F.col("pull").alias("total_pull"))
+    pulled = (inner.join(pull_of("row"), [time, "row"], "left").join(pull_of("column"), [time, "column"], "left")
+              .join(of_total, time, "left"))
+    together = sum((F.coalesce(f"{name}_pull", F.lit(0.0)) for name in ("row", "column", "total")), F.lit(0.0))
+    found = pulled.select(time, "node", (F.col("own") - F.col("w") * together).alias("x")).unionByName(
+        own.join(pulls, [time, "node"]).join(nodes, "node").select(time, "node", (F.col("own") + F.col("w") * F.col("pull")).alias("x")))
+    return (own.select(time, "node").join(found, [time, "node"], "left")
             .select(time, "node", F.coalesce("x", F.lit(0.0)).alias("x")))
+
+
+# ---------------------------------------------------------------------------
+# Trees that differ by date
+
+
+def reconcile_present(nodes: DataFrame, keys: tuple[str, ...] = ("date",), max_depth: int = 2) -> DataFrame:
+    """OLS over the nodes that each ``keys`` value has, some of them without a forecast of their own.
+
+    ``nodes``: (*keys, node, parent, depth, base), one row per node and ``keys`` value. A node without children
+    there is a leaf and needs a base. Others may have a null base: they then take the sum of their children. A
+    ``parent`` without a row of its own sets no condition. Returns (*keys, node, x).
+    """
+    keys = list(keys)
+    nodes = nodes.select(*keys, "node", "parent", "depth", "base")
+    ups, below = [], None
+    for depth in range(max_depth, -1, -1):
+        here = nodes.where(F.col("depth") == depth)
+        if below is None:
+            here = here.withColumns({"kid_sum": F.lit(None).cast("double"), "kid_var": F.lit(None).cast("double")})
+        else:
+            here = here.join(below.groupBy(*keys, F.col("parent").alias("node")).agg(
+                F.sum("est").alias("kid_sum"), F.sum("est_var").alias("kid_var")), [*keys, "node"], "left")
+        # Own forecasts have variance 1. Two estimates of one value combine by the inverse of their variances.
+        leaf, silent = F.col("kid_var").isNull(), F.col("base").isNull()
+        both = F.col("kid_var") + 1.0
+        below = materialize(here.select(
+            "*", F.when(leaf, F.col("base")).when(silent, F.col("kid_sum"))
+            .otherwise((F.col("base") * F.col("kid_var") + F.col("kid_sum")) / both).alias("est"),
+            F.when(leaf, 1.0).when(silent, F.col("kid_var")).otherwise(F.col("kid_var") / both).alias("est_var")))
+        ups.append(below)
+
+    above, found = None, []
+    for here in reversed(ups):
+        if above is None:
+            x = here.withColumn("x", F.col("est"))
+        else:
+            parents = above.select(*keys, F.col("node").alias("parent"), ((F.col("x") - F.col("kid_sum")) / F.col("kid_var")).alias("share"))
+            x = here.join(parents, [*keys, "parent"], "left").withColumn(
+                "x", F.col("est") + F.col("est_var") * F.coalesce("share", F.lit(0.0)))
+        above = materialize(x.select(*keys, "node", "kid_sum", "kid_var", "x"))
+        found.append(above.select(*keys, "node", "x"))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out

@@ -156,8 +156,8 @@ def grouped_sales_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_sales_panel(Inputs(spark, data_dir))
 
 
-def grouped_sales_panel(inp: Inputs) -> DataFrame:
-    """Daily CLEANING sales by total, class, store type and class × store type cell.
+def grouped_sales_panel(inp: Inputs, during=None) -> DataFrame:
+    """Daily CLEANING sales by total, class, store type and class × store type cell, on all dates or those ``during``.
 
     Records are deduplicated by id (a uniform hash, safe for hot groups), then
     one grouping-sets aggregation with map-side partial sums covers all four
@@ -166,7 +166,8 @@ def grouped_sales_panel(inp: Inputs) -> DataFrame:
     from hiercast.operators.joins import broadcast_if_small
     items = broadcast_if_small(prepare.family_items(inp.products).select("item_nbr", "class"))
     stores = broadcast_if_small(inp.stores.select("store_nbr", F.col("type").alias("store_type")))
-    recs = (inp.sales.select("id", "date", "store_nbr", "item_nbr", "unit_sales")
+    sales = inp.sales if during is None else inp.sales.filter(during)
+    recs = (sales.select("id", "date", "store_nbr", "item_nbr", "unit_sales")
             .join(items, "item_nbr", "inner").join(stores, "store_nbr", "inner")
             .dropDuplicates(["id"]))
     g = (recs.groupingSets([["date"], ["date", "class"], ["date", "store_type"],

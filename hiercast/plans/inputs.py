@@ -41,6 +41,10 @@ class Inputs:
     def team_forecasts(self) -> DataFrame:
         return self.table("team_forecasts")
 
+    @property
+    def store_type_forecasts(self) -> DataFrame:
+        return self.table("store_type_forecasts")
+
     @property
     def readings(self) -> DataFrame:
         return self.table("till_readings")

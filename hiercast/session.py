@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -62,6 +63,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The fixed folder of the table ``name`` that jobs make from the tables in ``data_dir``.
+
+    It lies below ``spark.hiercast.tables.dir``, or else below the shared root.
+    """
+    root = spark.conf.get("spark.hiercast.tables.dir", None) or os.path.join(shared_root(spark), "tables")
+    return os.path.join(root, re.sub(r"[^\w.-]+", "_", data_dir).strip("_"), name)
+
+
 def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Let the file system remove a folder that this run made once the session's JVM ends."""
     jvm = spark.sparkContext._jvm

@@ -78,6 +78,7 @@ SCHEMAS = {
     "oil_prices": OIL_PRICES,
     "holiday_events": HOLIDAY_EVENTS,
     "team_forecasts": TEAM_FORECASTS,
+    "store_type_forecasts": TEAM_FORECASTS,
     "till_readings": TILL_READINGS,
     "series_tree": SERIES_TREE,
     "forecasts": FORECASTS,

@@ -153,3 +153,22 @@ def test_mint_matches_dense_shrunk_covariance(spark, monkeypatch, block):
         x = s @ np.linalg.solve(s.T @ winv @ s, s.T @ winv @ yhat[d])
         for i in range(n):
             assert got[(d, f"n{i}")] == pytest.approx(x[i], abs=1e-7)
+
+
+@pytest.mark.parametrize("left_out", [(), ("total",), ("a1", "b0")])
+def test_crossed_wls_matches_dense_even_without_some_groups(spark, left_out):
+    rng = np.random.default_rng(8)
+    names, s, members = crossed_structure(spark, 4, 3, ((0, 1), (3, 0), (3, 1), (3, 2)))
+    w = rng.uniform(0.1, 9.0, len(names))
+    kept = [i for i, name in enumerate(names) if name not in left_out]
+    yhat = {d: rng.normal(20, 6, len(names)) for d in range(3)}
+    values = spark.createDataFrame([(d, names[i], float(vec[i])) for d, vec in yhat.items() for i in kept],
+                                   "d int, node string, base double")
+    weights = spark.createDataFrame([(n, float(v)) for n, v in zip(names, w)], "node string, w double")
+    got = {(r["d"], r["node"]): r["x"] for r in
+           reconcile.reconcile_crossed(values, members, "total", weights, time="d").collect()}
+    part, winv = s[kept], np.diag(1.0 / w[kept])
+    for d, vec in yhat.items():
+        x = part @ np.linalg.solve(part.T @ winv @ part, part.T @ winv @ vec[kept])
+        assert [got[(d, names[i])] for i in kept] == pytest.approx(list(x), abs=1e-8)
+    assert len(got) == 3 * len(kept)
