@@ -1,36 +1,27 @@
-"""Fitting forecasters on the feature panel.
-
-* Per series: ``groupBy('level').applyInPandas`` fits one boosted model per
-  series in parallel; a group holds one series' rows (bounded by its days).
-* Per tier: one pooled model per tier with MLlib's distributed
-  ``GBTRegressor``, since a tier's rows grow with the data and must not be
-  gathered into one task.
-"""
+"""One boosted-tree model per tier of the hierarchy, fitted by MLlib on the rows of all its series."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler, VectorIndexer
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hiercast.operators.booster import BoosterParams, GradientBooster
 from hiercast.operators.features import category_codes
 from hiercast.operators.joins import broadcast_if_small
+from hiercast.session import materialize
 
 CATEGORICAL = ["type", "locale", "locale_name", "transferred"]
 NUMERIC = ["onpromotion", "class", "perishable", "dcoilwtico",
            "unit_sales_shift1", "unit_sales_shift2", "unit_sales_shift7"]
-FEATURES = ["onpromotion", "class", "perishable", "dcoilwtico", "type", "locale", "locale_name",
-            "transferred", "unit_sales_shift1", "unit_sales_shift2", "unit_sales_shift7"]
-
-PREDICTION_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("level", T.StringType()),
-    T.StructField("unit_sales", T.DoubleType()),
-    T.StructField("predictions", T.DoubleType()),
-])
+#: Stands for a missing number: below all real ones, so that a split can still set it apart.
+MISSING = -1.0e9
+#: Rounds without a lower validation error after which training stops, the most rounds, and the rounds without validation rows.
+PATIENCE, MOST_ROUNDS, FIXED_ROUNDS = 100, 10_000, 1_000
 
 
 def encode_categoricals(panel: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
@@ -45,100 +36,73 @@ def encode_categoricals(panel: DataFrame, columns: list[str] = CATEGORICAL) -> D
     return out
 
 
-def _fit_series(pdf: pd.DataFrame, params: BoosterParams) -> pd.DataFrame:
-    train = pdf[pdf["split"] == "train"]
-    test = pdf[pdf["split"] == "test"]
-    if train.empty or test.empty:
-        return pd.DataFrame(columns=["date", "level", "unit_sales", "predictions"])
-    val = pdf[pdf["split"] == "validation"]
-    cat = [f in CATEGORICAL for f in FEATURES]
-
-    def mat(df):
-        return df[FEATURES].astype("float64").to_numpy()
-
-    model = GradientBooster(params).fit(
-        mat(train), train["unit_sales"].to_numpy(dtype=np.float64), cat,
-        mat(val) if not val.empty else None,
-        val["unit_sales"].to_numpy(dtype=np.float64) if not val.empty else None)
-    pred = model.predict(mat(test))
-    return pd.DataFrame({"date": test["date"].to_numpy(), "level": test["level"].to_numpy(),
-                         "unit_sales": test["unit_sales"].to_numpy(dtype=np.float64),
-                         "predictions": np.nan_to_num(pred)})
-
-
-def forecast_per_node(features: DataFrame, params: BoosterParams | None = None,
-                      tasks_per_core: int = 8) -> DataFrame:
-    """One model per level, fitted on its train rows, scored on its test rows.
-
-    Levels without train or test rows produce no rows.
-    Fitting costs CPU, not bytes, so the series are spread by an explicit
-    repartition on ``level`` (about one series per task, at most
-    ``tasks_per_core`` tasks per core): adaptive execution would otherwise
-    merge the small shuffle output into a few tasks and fit the models one
-    after another. The grouped map reuses that partitioning without a second
-    exchange.
+def rounds_until_stop(errors: list[float], patience: int) -> int | None:
+    """The best round before the first ``patience`` rounds without a lower error, or None if there is no such stretch yet."""
+    best = 0
+    for at, error in enumerate(errors):
+        if error < errors[best]:
+            best = at
+        if at - best >= patience:
+            return best + 1
+    return None
+
+
+def fit_with_patience(learner: GBTRegressor, train: DataFrame, validation: DataFrame, patience: int = PATIENCE,
+                      most_rounds: int = MOST_ROUNDS):
+    """Fit as many rounds as the validation error asks for.
+
+    MLlib's own stop gives up at the first small gain. So the error after each round is read from a model with
+    more rounds than needed, and the number of rounds doubles until ``patience`` of them bring no gain. The same
+    seed then gives the same first rounds again.
     """
-    params = params or BoosterParams()
-    encoded = encode_categoricals(features)
-    cols = ["date", "level", "split", "unit_sales", *FEATURES]
-    spark = features.sparkSession
-    n_series = features.select("level").distinct().count()
-    n_tasks = max(1, min(n_series, tasks_per_core * spark.sparkContext.defaultParallelism))
-    return (encoded.select(*cols).repartition(n_tasks, "level").groupBy("level")
-            .applyInPandas(lambda pdf: _fit_series(pdf, params), PREDICTION_SCHEMA))
-
-
-def skipped_levels(features: DataFrame) -> DataFrame:
-    """Levels with test rows but no train rows: they get no per-series forecast."""
-    counts = features.groupBy("level").agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"))
-    return counts.filter((F.col("train_rows") == 0) & (F.col("test_rows") > 0))
-
-
-def forecast_per_tier(features: DataFrame, seed: int = 2018, max_depth: int = 5,
-                      max_iter_with_validation: int = 10_000, max_iter: int = 1000,
-                      missing: float = -1.0e9) -> DataFrame:
-    """One pooled MLlib GBT model per tier, scoring every test row of the tier.
-
-    MLlib trees limit depth, not leaves: depth 5 allows up to 32 leaves, the
-    closest to 30. Missing numeric values become a sentinel below every real
-    value, so a split can still isolate them; categorical codes are marked
-    nominal. With validation rows MLlib stops when validation error stops
-    improving.
+    rounds = min(2 * patience, most_rounds)
+    while True:
+        errors = learner.setMaxIter(rounds).fit(train).evaluateEachIteration(validation, "squared")
+        best = rounds_until_stop(errors, patience)
+        if best is None and rounds == most_rounds:
+            best = errors.index(min(errors)) + 1
+        if best is not None:
+            return learner.setMaxIter(best).fit(train)
+        rounds = min(2 * rounds, most_rounds)
+
+
+def forecast_per_tier(features: DataFrame, further: tuple[str, ...] = (), patience: int = PATIENCE, seed: int = 2018,
+                      max_depth: int = 5) -> DataFrame:
+    """(date, level, tier, unit_sales, predictions) for every test row, from one model per tier.
+
+    Each model is fitted on the tier's train rows, and its number of rounds on the validation rows. ``further``
+    names numeric columns to learn from besides the usual ones. MLlib limits the depth of trees, not their leaves:
+    depth 5 allows 32. A tier without train rows has no forecasts.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler, VectorIndexer
-    from pyspark.ml.regression import GBTRegressor
-
+    numeric = [*NUMERIC, *further]
     encoded = encode_categoricals(features)
-    filled = encoded.fillna(missing, subset=NUMERIC)
-    for c in CATEGORICAL:
-        filled = filled.withColumn(c, F.coalesce(F.col(c) + F.lit(1.0), F.lit(0.0)))
-    tiers = [r[0] for r in filled.select("tier").distinct().orderBy("tier").collect()]
-    outputs = []
-    for tier in tiers:
-        rows = filled.filter(F.col("tier") == tier)
-        fit_rows = rows.filter(F.col("split") != "test").withColumn(
-            "is_val", F.col("split") == "validation").cache()
-        has_val = fit_rows.filter(F.col("is_val")).limit(1).count() > 0
-        cat_vec = VectorAssembler(inputCols=CATEGORICAL, outputCol="_cat")
-        indexer = VectorIndexer(inputCol="_cat", outputCol="_cat_idx", maxCategories=4096,
-                                handleInvalid="keep")
-        allv = VectorAssembler(inputCols=NUMERIC + ["_cat_idx"], outputCol="_features")
-        gbt = GBTRegressor(featuresCol="_features", labelCol="unit_sales", stepSize=0.1,
-                           maxDepth=max_depth, subsamplingRate=0.7, featureSubsetStrategy="0.7",
-                           seed=seed, maxBins=256,
-                           maxIter=max_iter_with_validation if has_val else max_iter)
-        if has_val:
-            gbt = gbt.setValidationIndicatorCol("is_val")
-        model = Pipeline(stages=[cat_vec, indexer, allv, gbt]).fit(fit_rows)
-        test = rows.filter(F.col("split") == "test")
-        scored = model.transform(test).select("date", "level", F.lit(tier).alias("tier"),
-                                              "unit_sales", F.col("prediction").alias("predictions"))
-        outputs.append(scored)
-        fit_rows.unpersist()
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+    encoded = encoded.fillna(MISSING, subset=numeric).withColumns(
+        {c: F.coalesce(F.col(c) + 1.0, F.lit(0.0)) for c in CATEGORICAL})
+    values = int(max(encoded.agg(*[F.coalesce(F.max(c), F.lit(0.0)) for c in CATEGORICAL]).first())) + 2
+    bins = max(64, values)
+    prepared = Pipeline(stages=[
+        VectorAssembler(inputCols=CATEGORICAL, outputCol="categories"),
+        VectorIndexer(inputCol="categories", outputCol="indexed", maxCategories=bins, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numeric, "indexed"], outputCol="features")])
+    rows = prepared.fit(encoded).transform(encoded).select("date", "level", "tier", "split", "unit_sales", "features").cache()
+
+    def forecast(tier: str) -> DataFrame:
+        learner = GBTRegressor(labelCol="unit_sales", stepSize=0.1, maxDepth=max_depth, subsamplingRate=0.7,
+                               featureSubsetStrategy="0.7", seed=seed, maxBins=bins)
+        of = {split: rows.where((F.col("tier") == tier) & (F.col("split") == split)) for split in ("train", "validation", "test")}
+        if of["validation"].isEmpty():
+            model = learner.setMaxIter(FIXED_ROUNDS).fit(of["train"])
+        else:
+            model = fit_with_patience(learner, of["train"], of["validation"], patience)
+        return materialize(model.transform(of["test"]).select(
+            "date", "level", "tier", "unit_sales", F.col("prediction").alias("predictions")))
+
+    tiers = [row["tier"] for row in rows.where("split = 'train'").select("tier").distinct().collect()]
+    found = features.select("date", "level", "tier", "unit_sales", F.lit(0.0).alias("predictions")).where(F.lit(False))
+    if tiers:
+        # The models don't depend on each other, and each leaves most of a cluster idle between its short stages.
+        with ThreadPool(len(tiers)) as pool:
+            for part in pool.map(inheritable_thread_target(features.sparkSession)(forecast), tiers):
+                found = found.unionByName(part)
+    rows.unpersist()
+    return found

@@ -5,27 +5,26 @@ Each job takes (spark, data_folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiercast.operators import features, hierarchy, prepare
 from hiercast.operators.forecasts import TEST_START
-from hiercast.plans.common import master, panel, save
+from hiercast.plans.common import master, panel
 from hiercast.plans.inputs import Inputs
-from hiercast.session import run_folder
-from hiercast.sources.tables import write_table
+from hiercast.session import table_folder
+from hiercast.sources.replaced import replace_table
+
 
 def store_sales_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregated sales per day and item over all stores, saved as a table."""
-    return save(spark, prepare.store_sales_aggregate(Inputs(spark, data_dir).sales),
-                "store_sales_aggregate")
+    """Aggregated sales per day and item over all stores, saved over the last ones."""
+    return replace_table(prepare.store_sales_aggregate(Inputs(spark, data_dir).sales),
+                         table_folder(spark, data_dir, "store_sales_aggregate"))
 
 
 def master_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched CLEANING master table, saved as a table."""
-    return save(spark, master(Inputs(spark, data_dir)), "master_table")
+    """The enriched CLEANING master table, saved over the last one."""
+    return replace_table(master(Inputs(spark, data_dir)), table_folder(spark, data_dir, "master_table"))
 
 
 def store_master_table_job(spark: SparkSession, data_dir: str, store_nbr: int = 12) -> DataFrame:
@@ -46,11 +45,10 @@ def holiday_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_ingest_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sales records with a quarantine reason; valid and rejected rows are saved apart."""
     inp = Inputs(spark, data_dir)
-    checked = save(spark, prepare.sales_ingest_validated(inp.sales, inp.products, inp.stores),
-                   "sales_checked")
-    root = run_folder(spark, "sales_ingest")
-    write_table(checked.filter(F.col("reason").isNull()).drop("reason"), os.path.join(root, "clean"))
-    write_table(checked.filter(F.col("reason").isNotNull()), os.path.join(root, "quarantine"))
+    save = lambda table, name: replace_table(table, table_folder(spark, data_dir, name))
+    checked = save(prepare.sales_ingest_validated(inp.sales, inp.products, inp.stores), "sales_checked")
+    save(checked.filter(F.col("reason").isNull()).drop("reason"), "sales_clean")
+    save(checked.filter(F.col("reason").isNotNull()), "sales_quarantine")
     return checked
 
 

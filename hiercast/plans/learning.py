@@ -1,54 +1,39 @@
-"""Jobs that fit forecasters: per series, per tier, and the whole project run."""
+"""Jobs that fit forecasters: one model per tier, and the whole run from raw tables to accuracy."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hiercast.operators import learn
-from hiercast.operators.booster import BoosterParams
-from hiercast.plans.common import master, save
+from hiercast.operators import features, hierarchy, learn
+from hiercast.plans.common import master
 from hiercast.plans.etl import feature_panel
 from hiercast.plans.inputs import Inputs
 from hiercast.plans.reconciliation import compare_saved_forecasts
-from hiercast.session import materialize, run_folder
-from hiercast.sources.tables import write_table
-from hiercast.operators import features as feats
-from hiercast.operators import hierarchy
-
-
-def base_forecasts(spark: SparkSession, panel_features: DataFrame, out_path: str,
-                   params: BoosterParams | None = None) -> DataFrame:
-    """Fit per-series models, write the forecasts table (replacing earlier output) and the skipped levels."""
-    panel_features = materialize(panel_features)
-    preds = learn.forecast_per_node(panel_features, params)
-    write_table(preds, out_path)
-    write_table(learn.skipped_levels(panel_features), out_path + "_skipped_levels")
-    return spark.read.schema(learn.PREDICTION_SCHEMA).parquet(out_path)
-
+from hiercast.session import materialize, table_folder
+from hiercast.sources.replaced import replace_table
 
-def base_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return base_forecasts(spark, feature_panel(spark, data_dir), run_folder(spark, "forecasts"))
+CALENDAR = ("day_of_week", "day_of_month", "week_of_year", "month", "year", "is_weekend")
 
 
 def forecast_per_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel_features = materialize(feature_panel(spark, data_dir))
-    return learn.forecast_per_tier(panel_features)
-
-
-def forecast_and_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw tables → master table → per-series forecasts → three reconciliations → RMSE table.
-
-    Every stage writes its table; reconciliation restarts from the saved
-    forecasts, so it never refits the models.
-    """
-    root = run_folder(spark, "project_run")
-    inp = Inputs(spark, data_dir)
-    m = save(spark, master(inp), "master_table", path=os.path.join(root, "master_table"))
-    panel_features = feats.lag_features(feats.time_split(hierarchy.hierarchy_panel(m)))
-    base_forecasts(spark, panel_features, os.path.join(root, "forecasts"))
-    return compare_saved_forecasts(spark, os.path.join(root, "forecasts"),
-                                   os.path.join(root, "rmse_report"),
-                                   reconciled_path=os.path.join(root, "reconciled"))
+    """One step ahead for every test row, from one model per tier."""
+    return learn.forecast_per_tier(materialize(feature_panel(spark, data_dir)))
+
+
+def save_tier_forecasts(spark: SparkSession, data_dir: str, patience: int = learn.PATIENCE) -> str:
+    """Raw tables → master table → features with the calendar → one model per tier. Returns the folder of its forecasts."""
+    whole = replace_table(master(Inputs(spark, data_dir)), table_folder(spark, data_dir, "master_table"))
+    panel = features.lag_features(features.time_split(hierarchy.hierarchy_panel(whole)))
+    calendar = features.calendar_features(whole.select("date").distinct())
+    calendar = calendar.withColumn("is_weekend", calendar["is_weekend"].cast("int"))
+    forecasts = learn.forecast_per_tier(materialize(panel.join(calendar, "date")), CALENDAR, patience)
+    folder = table_folder(spark, data_dir, "tier_forecasts")
+    replace_table(forecasts.select("date", "level", "unit_sales", "predictions"), folder)
+    return folder
+
+
+def tier_forecast_and_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run. Its second half starts from the saved forecasts, so it can be repeated without fitting again."""
+    folder = save_tier_forecasts(spark, data_dir)
+    return compare_saved_forecasts(spark, folder, table_folder(spark, data_dir, "tier_accuracy"),
+                                   table_folder(spark, data_dir, "tier_forecasts_reconciled"))

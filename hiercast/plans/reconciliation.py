@@ -11,9 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiercast.functions.labels import tier_of_label
 from hiercast.operators import evaluate
@@ -22,53 +20,24 @@ from hiercast.operators import reconcile
 from hiercast.operators.forecasts import TEST_START
 from hiercast.plans.common import actuals, frame, grid_and_tree, save, tree_weights
 from hiercast.plans.inputs import Inputs
-from hiercast.session import materialize, run_folder
+from hiercast.session import materialize, run_folder, table_folder
+from hiercast.sources.replaced import read_current, replace_table
 from hiercast.sources.schemas import FORECASTS
-from hiercast.sources.tables import write_table
 
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("level", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("forecast_id", T.LongType()), T.StructField("team", T.StringType()),
-    T.StructField("predictions", T.DoubleType()), T.StructField("model", T.StringType()),
-    T.StructField("submitted_at", T.TimestampNTZType()),
-])
-RECONCILED_COLUMNS = ["date", "level", "tier", "observed", "predicted_reconcil"]
 
 
 def forecast_submissions_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all submissions into a new current-forecast table and return it."""
-    table = run_folder(spark, "current_forecasts")
-    return upsert_current(spark, Inputs(spark, data_dir).team_forecasts, table)
+    """Merge the submissions into the current-forecast table of this data and return it."""
+    return upsert_current(Inputs(spark, data_dir).team_forecasts, table_folder(spark, data_dir, "current_forecasts"))
 
 
-def upsert_current(spark: SparkSession, submissions: DataFrame, table: str) -> DataFrame:
+def upsert_current(submissions: DataFrame, table: str) -> DataFrame:
     """Merge ``submissions`` into the current-forecast table at ``table``.
 
-    Each merge writes version k+1 = merge(version k, submissions) into its own
-    partition, so a merge that stopped half-way leaves version k intact and
-    rerunning it gives the same version k+1. Merging is associative,
-    commutative and idempotent, so batch order and repeats do not matter.
+    A merge that stops half-way leaves the table as it was. Merging is associative, commutative and idempotent,
+    so batch order and repeats do not matter.
     """
-    current, version = read_current(spark, table)
-    merged = fc.merge_current(current, submissions)
-    out = merged.withColumn("version", F.lit(version + 1))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(table))
-    latest, _ = read_current(spark, table)
-    return latest
-
-
-def read_current(spark: SparkSession, table: str):
-    """(latest version of the current-forecast table or None, its version number or 0)."""
-    schema = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("version", T.IntegerType())])
-    try:
-        stored = spark.read.schema(schema).parquet(table)
-        version = stored.select(F.max("version")).first()[0]
-    except AnalysisException:  # the table does not exist yet
-        return None, 0
-    if version is None:
-        return None, 0
-    return stored.filter(F.col("version") == version).drop("version"), version
+    return replace_table(fc.merge_current(read_current(submissions.sparkSession, table), submissions), table)
 
 
 def forecast_key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +122,8 @@ def _reconciled_all(frame_df: DataFrame) -> DataFrame:
 
 
 def reconciled_forecast_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three reconciliations for every grid cell, saved as a table."""
-    return save(spark, _reconciled_all(frame(Inputs(spark, data_dir))), "reconciled_forecasts")
+    """All three reconciliations for every grid cell, saved over the last ones."""
+    return replace_table(_reconciled_all(frame(Inputs(spark, data_dir))), table_folder(spark, data_dir, "reconciled_forecasts"))
 
 
 def _single_method(spark, data_dir, method: str) -> DataFrame:
@@ -233,33 +202,32 @@ def reconcile_mint_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save F as a forecasts table, restart from it and report RMSE per method and tier."""
     f = frame(Inputs(spark, data_dir))
-    saved = run_folder(spark, "forecasts")
-    write_table(f.select("date", "level", F.col("actual").alias("unit_sales"),
-                         F.col("base").alias("predictions")), saved)
-    return compare_saved_forecasts(spark, saved, run_folder(spark, "rmse_report"))
+    saved = table_folder(spark, data_dir, "scored_forecasts")
+    replace_table(f.select("date", "level", F.col("actual").alias("unit_sales"), F.col("base").alias("predictions")), saved)
+    return compare_saved_forecasts(spark, saved, table_folder(spark, data_dir, "accuracy"))
 
 
 def load_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved forecasts table with its explicit schema and reject repeated keys."""
-    fc_df = spark.read.schema(FORECASTS).parquet(path)
-    dup = fc_df.groupBy("date", "level").count().filter(F.col("count") > 1).limit(1).collect()
+    saved = read_current(spark, path, FORECASTS)
+    if saved is None:
+        raise ValueError(f"no forecasts are saved at {path}")
+    dup = saved.groupBy("date", "level").count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise ValueError(f"key (date, level) occurs more than once: {dup[0]['date']}, {dup[0]['level']}")
-    return fc_df
+    return saved
 
 
 def compare_saved_forecasts(spark: SparkSession, forecasts_path: str, report_path: str,
                             reconciled_path: str | None = None) -> DataFrame:
     """Reconcile saved forecasts three ways and save the RMSE table (method × tier)."""
     saved = load_forecasts(spark, forecasts_path)
-    f = saved.select("date", "level", tier_of_label("level").alias("tier"),
-                     F.col("unit_sales").alias("actual"), F.col("predictions").alias("base"))
-    rec = _reconciled_all(f)
+    rec = _reconciled_all(saved.select("date", "level", tier_of_label("level").alias("tier"),
+                                       F.col("unit_sales").alias("actual"), F.col("predictions").alias("base")))
     if reconciled_path:
-        rec = save(spark, rec, "reconciled", path=reconciled_path)
-    table = evaluate.method_rmse_table(rec, {"normal_rmse": "base", "BU_rmse": "bu",
-                                             "OLS_rmse": "ols", "WLSV_rmse": "wlsv"})
-    return save(spark, table, "rmse_report", path=report_path)
+        rec = replace_table(rec, reconciled_path)
+    return replace_table(evaluate.method_rmse_table(rec, {"normal_rmse": "base", "BU_rmse": "bu", "OLS_rmse": "ols",
+                                                          "WLSV_rmse": "wlsv"}), report_path)
 
 
 def reconciled_rmse_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:

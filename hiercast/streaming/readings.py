@@ -1,11 +1,11 @@
 """Hourly till takings from the readings feed, closing each hour 24 hours after it ends.
 
 A reading is too late, and goes to a side table, when it is received more
-than ``grace`` after the end of its hour. Because readings arrive in order of
-``received_at``, an hour is *closed* once a later-received reading shows the
-clock past its deadline: no kept reading for it can still arrive. Each batch
-lands its new readings exactly once, writes its late readings and its partial
-hourly sums, and emits the hours that closed during that batch.
+than ``grace`` after the end of its hour. An hour is *closed* once a later-received
+reading shows the clock past its deadline. Each batch lands its new readings
+exactly once, writes its late readings and its partial hourly sums, and emits the
+hours that closed during that batch. Where readings are out of order, one received in
+time may still follow; its hour is then emitted again, with all its readings.
 """
 
 from __future__ import annotations
@@ -57,10 +57,10 @@ def run_readings_stream(spark: SparkSession, source: str, root: str, *,
         before = clocks.filter(F.col("batch") < batch_id).select(F.max("clock")).scalar()
         partials = spark_.read.parquet(paths["partials"]).filter(F.col("batch") <= batch_id)
         deadline = F.col("hour") + F.expr(f"INTERVAL {grace_hours + 1} HOURS")
-        closing = partials.filter((deadline < now) & (before.isNull() | (deadline >= before)))
-        write_batch(closing.groupBy("node", "hour").agg(F.sum("readings").alias("readings"),
-                                                        F.sum("amount").alias("amount")),
-                    paths["closed"], batch_id)
+        hours = partials.filter(deadline < now).groupBy("node", "hour").agg(
+            F.sum("readings").alias("readings"), F.sum("amount").alias("amount"), F.max("batch").alias("changed"))
+        closing = hours.filter(before.isNull() | (deadline >= before) | (F.col("changed") == batch_id))
+        write_batch(closing.drop("changed"), paths["closed"], batch_id)
         fresh.unpersist()
 
     stream = stream_source(spark, source, TILL_READINGS, max_files_per_trigger, file_glob)
@@ -78,8 +78,10 @@ def hourly_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closed_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Hours emitted as closed, each exactly once."""
-    return spark.read.parquet(os.path.join(root, "closed")).drop("batch")
+    """Closed hours, each once and as emitted last."""
+    closed = spark.read.parquet(os.path.join(root, "closed"))
+    return (closed.groupBy("node", "hour").agg(F.max_by(F.struct("readings", "amount"), "batch").alias("last"))
+            .select("node", "hour", "last.readings", "last.amount"))
 
 
 def late_readings(spark: SparkSession, root: str) -> DataFrame:

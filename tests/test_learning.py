@@ -1,55 +1,60 @@
-"""Forecasters: held-out accuracy on a learnable signal, determinism and the per-series job's shape."""
+"""Tier models: when training stops, and what they learn from."""
 
-import os
+import datetime as dt
+import random
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from hiercast.operators.booster import BoosterParams, GradientBooster
-from hiercast.plans.etl import feature_panel
-from hiercast.plans.learning import base_forecasts_job
-
-
-def _signal(n, seed):
-    # Made-up regression data: a numeric trend, a categorical offset, a missing-value effect and noise.
-    rng = np.random.default_rng(seed)
-    x0 = rng.uniform(0, 10, n)
-    cat = rng.integers(0, 4, n).astype(float)
-    x2 = rng.normal(size=n)
-    x2[rng.random(n) < 0.2] = np.nan
-    y = 3.0 * x0 + np.array([0.0, 5.0, -4.0, 9.0])[cat.astype(int)] + np.where(np.isnan(x2), 6.0, 0.0)
-    y = y + rng.normal(scale=0.5, size=n)
-    return np.column_stack([x0, cat, x2]), y
-
-
-def test_booster_beats_the_mean_on_held_out_rows():
-    x, y = _signal(1200, 1)
-    xt, yt = _signal(400, 2)
-    model = GradientBooster(BoosterParams(num_rounds=200)).fit(x, y, [False, True, False])
-    rmse = float(np.sqrt(np.mean((model.predict(xt) - yt) ** 2)))
-    assert rmse < 0.15 * float(np.std(yt))
-
-
-def test_booster_early_stopping_and_seed():
-    x, y = _signal(800, 3)
-    xv, yv = _signal(200, 4)
-    a = GradientBooster(BoosterParams(max_rounds_with_validation=2000)).fit(x, y, [False, True, False], xv, yv)
-    b = GradientBooster(BoosterParams(max_rounds_with_validation=2000)).fit(x, y, [False, True, False], xv, yv)
-    assert 0 < a.best_rounds < 2000 and len(a.trees) == a.best_rounds
-    np.testing.assert_array_equal(a.predict(xv), b.predict(xv))
-
-
-def test_per_series_forecasts_cover_every_test_row(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    panel = feature_panel(spark, folder)
-    trained = panel.filter(F.col("split") == "train").select("level").distinct()
-    expected = panel.filter(F.col("split") == "test").join(trained, "level", "left_semi")
-    got = base_forecasts_job(spark, folder)
-    assert got.columns == ["date", "level", "unit_sales", "predictions"]
-    assert got.count() == expected.count() > 0
-    assert got.select("date", "level").distinct().count() == got.count()
-    assert got.filter(F.col("predictions").isNull() | F.isnan("predictions")).count() == 0
-    again = base_forecasts_job(spark, folder)
-    diff = got.alias("a").join(again.alias("b"), ["date", "level"]).filter(
-        F.col("a.predictions") != F.col("b.predictions"))
-    assert diff.count() == 0
+from hiercast.operators import learn
+from hiercast.operators.features import calendar_features, lag_features, time_split
+from hiercast.plans.reconciliation import compare_saved_forecasts
+from hiercast.sources.replaced import replace_table
+
+
+def test_training_stops_after_rounds_without_gain():
+    falling = [100 - i for i in range(50)]
+    assert learn.rounds_until_stop(falling, 10) is None
+    assert learn.rounds_until_stop(falling + [60] * 9, 10) is None
+    assert learn.rounds_until_stop(falling + [60] * 10, 10) == 50
+    assert learn.rounds_until_stop([5, 3, 3, 3, 3, 1], 3) == 2  # the later gain comes too late
+    assert learn.rounds_until_stop([], 3) is None
+
+
+@pytest.fixture(scope="module")
+def panel(spark):
+    """Made-up sales that depend on the weekday, in one class of two items; a third item has test rows only."""
+    rng, rows = random.Random(6), []
+    for day in range(0, 1500, 4):
+        date = dt.date(2013, 3, 1) + dt.timedelta(days=day)
+        values = {"class_1-item_1": 10.0 + 30 * (date.isoweekday() > 5), "class_1-item_2": 25.0 - 2 * date.isoweekday()}
+        if date.year == 2017:
+            values["class_1-item_3"] = 12.0
+        values = {level: value + rng.gauss(0, 0.5) for level, value in values.items()}
+        values["class_1"] = values["total"] = sum(values.values())
+        for level, value in values.items():
+            tier = "item" if "item" in level else "total" if level == "total" else "class"
+            rows.append((date, level, tier, 1 if tier == "item" else None, value, 0.5, 0.0, None, rng.choice([None, "Holiday", "Event"]), None, None, None))
+    schema = ("date date, level string, tier string, class int, unit_sales double, onpromotion double, perishable double, "
+              "dcoilwtico double, type string, locale string, locale_name string, transferred boolean")
+    frame = lag_features(time_split(spark.createDataFrame(rows, schema)))
+    calendar = calendar_features(frame.select("date").distinct())
+    return frame.join(calendar.withColumn("is_weekend", F.col("is_weekend").cast("int")), "date").cache()
+
+
+def test_tier_models_use_the_calendar_and_restart_from_saved_forecasts(spark, panel, tmp_path):
+    found = learn.forecast_per_tier(panel, ("day_of_week",), patience=8).cache()
+    test = panel.where("split = 'test'")
+    assert found.columns == ["date", "level", "tier", "unit_sales", "predictions"]
+    assert found.select("date", "level").distinct().count() == found.count() == test.count() > 0
+    known = found.where("level in ('class_1-item_1', 'class_1-item_2')")
+    error = known.agg(F.avg(F.pow(F.col("unit_sales") - F.col("predictions"), 2))).first()[0]
+    means = panel.where("split = 'train'").groupBy("tier").agg(F.avg("unit_sales").alias("mean"))
+    of_mean = known.join(means, "tier").agg(F.avg(F.pow(F.col("unit_sales") - F.col("mean"), 2))).first()[0]
+    assert error < 0.25 * of_mean, (error, of_mean)
+
+    saved = str(tmp_path / "forecasts")
+    replace_table(found.drop("tier"), saved)
+    runs = [{r["method"]: r.asDict() for r in compare_saved_forecasts(spark, saved, str(tmp_path / "report")).collect()} for _ in range(2)]
+    assert runs[0] == runs[1] and set(runs[0]) == {"normal_rmse", "BU_rmse", "OLS_rmse", "WLSV_rmse"}
+    assert runs[0]["BU_rmse"]["item"] == pytest.approx(runs[0]["normal_rmse"]["item"])
