@@ -78,7 +78,13 @@ def master_table(sales: DataFrame, products: DataFrame, oil: DataFrame, holidays
     items = broadcast_if_small(family_items(products, family))
     kept = (sales.select("id", "date", "item_nbr", "unit_sales", "onpromotion")
             .join(items.select("item_nbr"), "item_nbr", "left_semi"))
-    per_day = aggregate_sales(kept)
+    return enriched(aggregate_sales(kept), products, oil, holidays, family)
+
+
+def enriched(per_day: DataFrame, products: DataFrame, oil: DataFrame, holidays: DataFrame,
+             family: str = "CLEANING") -> DataFrame:
+    """The master table from sales that are already aggregated to one row per (date, item_nbr)."""
+    items = broadcast_if_small(family_items(products, family))
     oil_day = broadcast_if_small(oil.select("date", "dcoilwtico"))
     hol_day = broadcast_if_small(holiday_per_day(holidays).drop("description"))
     return (per_day.join(items, "item_nbr", "inner")

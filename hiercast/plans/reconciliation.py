@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiercast.functions.labels import tier_of_label
-from hiercast.operators import evaluate
+from hiercast.operators import evaluate, wide
 from hiercast.operators import forecasts as fc
 from hiercast.operators import reconcile
 from hiercast.operators.forecasts import TEST_START
@@ -257,11 +257,21 @@ def wide_forecast_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = f.withColumn("residual", F.col("actual") - F.col("base")).cache()
     levels = [r[0] for r in f.select("level").distinct().orderBy("level").collect()]
     root = run_folder(spark, "wide_forecasts")
-    wide = {}
+    tables = {}
     for name, col in (("predictions", "base"), ("actuals", "actual"), ("residuals", "residual")):
         table = fc.wide_by_key(f, col, keys=levels)
-        wide[name] = save(spark, table, name, path=os.path.join(root, name))
-    return wide["predictions"]
+        tables[name] = save(spark, table, name, path=os.path.join(root, name))
+    return tables["predictions"]
+
+
+def wide_forecasts_to_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts, actuals and residuals laid out with one column per series, saved, and turned back to rows."""
+    values = ["unit_sales", "predictions", "residuals"]
+    rows = frame(Inputs(spark, data_dir)).select("date", "level", F.col("actual").alias("unit_sales"), F.col("base").alias("predictions"),
+                                                 (F.col("actual") - F.col("base")).alias("residuals"))
+    columns = replace_table(wide.column_map(rows), table_folder(spark, data_dir, "wide_columns"))
+    laid_out = replace_table(wide.to_wide(rows, columns, values), table_folder(spark, data_dir, "wide_forecasts"))
+    return wide.to_long(laid_out, columns, values)
 
 
 def reconcile_grouped_job(spark: SparkSession, data_dir: str) -> DataFrame:

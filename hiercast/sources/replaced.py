@@ -8,6 +8,7 @@ table as it was. The former version stays until the next run writes over it, so
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,13 +56,19 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return reader.parquet(f"{path}/{slot}")
 
 
+def replace_files(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill the table's other slot, make that the current one, and return its folder."""
+    slot = _SLOTS[current_slot(spark, path) == _SLOTS[0]]
+    write(f"{path}/{slot}")
+    _switch(spark, path, slot)
+    return f"{path}/{slot}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the table's new version, and return it as read back.
 
     ``df`` may read the version that it replaces.
     """
-    spark = df.sparkSession
-    slot = _SLOTS[current_slot(spark, path) == _SLOTS[0]]
-    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{path}/{slot}")
-    _switch(spark, path, slot)
-    return read_current(spark, path, df.schema)
+    writer = df.write.mode("overwrite").partitionBy(*(partition_by or []))
+    folder = replace_files(df.sparkSession, path, writer.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
