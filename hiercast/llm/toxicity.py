@@ -1,8 +1,9 @@
 """Scoring toxicity by the nearest labelled examples.
 
-A bounded sample of labelled documents becomes an inverted index of TF-IDF weights in blocks, with
-each term's largest weight in a block. A document visits only blocks that can still hold one of
-its nearest examples, so the neighbours are exact. Their votes, weighted by closeness, are turned
+A bounded sample of labelled documents becomes an inverted index of TF-IDF weights, with all their words. Lists of
+rare terms are added up in full. Those of common terms are kept in blocks of examples, with each term's
+largest weight in a block, and a document visits only blocks that can still hold one of its nearest
+examples. So the neighbours are exact. Terms that tell the labels apart weigh more than the others. Their votes, weighted by closeness, are turned
 into a probability with what the same votes say about the examples themselves.
 """
 
@@ -10,104 +11,124 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiercast.llm.rows import identity, without
-from hiercast.llm.similarity_join import sketches
+from hiercast.llm.similarity_join import similar_documents
 from hiercast.llm.wordhash import LETTERS, Words, text_slices
 from hiercast.session import scratch_table
 
 #: Labelled documents of each label, at most, that the classifier is fitted on; chosen by a hash.
 SAMPLE = 4000
-#: Terms that tell the labels apart best; the index holds these.
-TERMS = 1000
+#: What a term weighs that doesn't tell the labels apart, beside one that does.
+FAINT = 0.05
 #: Standard errors that a term's shares among toxic and other examples must lie apart; fewer are chance.
 LEAST_APART = 4.5
 #: Examples that must hold a term; with fewer, chance alone makes some terms seem telling.
 LEAST_DOCUMENTS = 6
 #: Times that a term must be more frequent under one label; weaker terms follow topics and languages.
 LEAST_RATIO = 8.0
-#: Besides whole words, their first letters are terms, as inflected forms share them.
+#: Besides whole words, their first letters are terms where they tell the labels apart, as inflected forms share them.
 PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
-#: MinHash values by which near copies among the examples are told.
-COPY_HASHES = 8
-#: Examples in one block of the index.
-BLOCK = 128
+#: Examples in one block of the index, terms whose lists are kept in blocks, and documents that are compared at once.
+BLOCK, COMMON, TOGETHER = 128, 512, 64
 REJECTED = 0.7
 
 
 def text_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, number of rows, row of each term, term): words and their first letters, hashed."""
+    """(first row, number of rows, row of each term, term): words, which are even numbers, and their first letters, odd ones."""
     for first, data, offsets in text_slices(texts):
         words = Words(data, offsets, LETTERS)
-        rows, terms = [words.doc], [words.hash]
+        even = ~np.uint64(1)
+        rows, terms = [words.doc], [words.hash & even]
         for length in PREFIXES:
             longer = np.flatnonzero(words.end - words.start > length)
             rows.append(words.doc[longer])
-            terms.append(words.of(words.start[longer], words.start[longer] + length) + np.uint64(length))
+            terms.append(words.of(words.start[longer], words.start[longer] + length) + np.uint64(length) | np.uint64(1))
         yield first, len(offsets) - 1, np.concatenate(rows), np.concatenate(terms).view(np.int64)
 
 
-def term_frequencies(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(first row, matrix of counts by row and position in the sorted ``terms``)."""
+def term_counts(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, number of rows, row, place, count) of each distinct term of each text that is in the sorted ``terms``."""
     for first, count, row, term in text_terms(texts):
         place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
         known = terms[place] == term
-        pairs = row[known] * len(terms) + place[known]
-        yield first, np.bincount(pairs, minlength=count * len(terms)).reshape(count, len(terms)).astype(np.float32)
+        pair, n = np.unique(row[known] * len(terms) + place[known], return_counts=True)
+        yield first, count, pair // len(terms), pair % len(terms), n
 
 
-def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Unit vectors of log-scaled counts times inverse document frequency."""
-    out = np.log1p(counts) * idf
-    norm = np.sqrt((out * out).sum(1, keepdims=True))
-    return np.divide(out, norm, out=np.zeros_like(out), where=norm > 0)
+def weighted(row: np.ndarray, place: np.ndarray, count: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Log-scaled counts times the terms' weights, so that each row is a unit vector."""
+    out = np.log1p(count) * weight[place]
+    norm = np.sqrt(np.bincount(row, out * out)) if len(row) else out
+    return out / norm[row]
 
 
-@dataclass
 class ExampleIndex:
-    """Labelled examples by blocks: for each term in a block, the weights of its documents."""
-
-    vectors: np.ndarray
-    toxic: np.ndarray
-    ids: np.ndarray
-    blocks: list = field(default_factory=list)
-    largest: np.ndarray | None = None
-
-    def __post_init__(self):
-        order = np.lexsort((self.ids, self.vectors.argmax(1), self.vectors.max(1) == 0))  # alike examples together
-        self.vectors, self.toxic, self.ids = self.vectors[order], self.toxic[order], self.ids[order]
-        for at in range(0, len(order), BLOCK):
-            part = self.vectors[at:at + BLOCK]
-            used = np.flatnonzero(part.max(0))
-            self.blocks.append((at, used, np.ascontiguousarray(part[:, used].T)))
-        self.largest = np.stack([self.vectors[at:at + BLOCK].max(0) for at, _, _ in self.blocks], 1)
-        self.vectors = None
-
-    def nearest(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and places of each query's ``count`` nearest examples that share a term with it."""
-        score = np.zeros((len(queries), count), np.float32)
-        place = np.full((len(queries), count), -1)
-        bounds = queries @ self.largest
+    """Labelled examples as an inverted index: unit vectors given by (row, place of the term, weight)."""
+
+    def __init__(self, row: np.ndarray, place: np.ndarray, weight: np.ndarray, terms: int, toxic: np.ndarray, ids: np.ndarray):
+        heaviest = np.full(len(ids), terms)
+        by_weight = np.lexsort((weight, row))
+        last = np.flatnonzero(np.diff(row[by_weight], append=-1))
+        heaviest[row[by_weight[last]]] = place[by_weight[last]]
+        order = np.lexsort((ids, heaviest))  # alike examples together
+        self.toxic, self.ids = toxic[order], ids[order]
+        row = np.argsort(order)[row]
+        self.size = -(-len(ids) // BLOCK) * BLOCK
+        frequency = np.bincount(place, minlength=terms)
+        common = np.argsort(-frequency, kind="stable")[:COMMON]
+        self.slot = np.full(terms, -1, np.int32)
+        self.slot[common] = np.arange(len(common))
+        blocked = self.slot[place] >= 0
+        self.common = np.zeros((len(common), self.size), np.float32)
+        self.common[self.slot[place[blocked]], row[blocked]] = weight[blocked]
+        self.largest = self.common.reshape(len(common), -1, BLOCK).max(2)
+        place, row, weight = place[~blocked], row[~blocked], weight[~blocked]
+        lists = np.argsort(place, kind="stable")
+        self.rows, self.weights = row[lists].astype(np.int32), weight[lists].astype(np.float32)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=terms))])
+
+    def nearest(self, row: np.ndarray, place: np.ndarray, weight: np.ndarray, documents: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and places of each document's ``count`` nearest examples that share a term with it; ``row`` is sorted."""
+        parts = []
+        for at in range(0, documents, TOGETHER):
+            held, some = slice(*np.searchsorted(row, [at, at + TOGETHER])), min(TOGETHER, documents - at)
+            parts.append(self._nearest(row[held] - at, place[held], weight[held], some, count))
+        if not parts:
+            return np.zeros((0, count)), np.zeros((0, count), int)
+        return tuple(np.concatenate(part) for part in zip(*parts))
+
+    def _nearest(self, row, place, weight, documents, count):
+        start, length = self.starts[place], self.starts[place + 1] - self.starts[place]
+        entry = np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+        cells = np.repeat(row * self.size, length) + self.rows[entry]
+        rare = np.bincount(cells, np.repeat(weight, length) * self.weights[entry], documents * self.size).reshape(documents, self.size)
+        slot = self.slot[place]
+        queries = np.zeros((documents, len(self.common)), np.float32)
+        queries[row[slot >= 0], slot[slot >= 0]] = weight[slot >= 0]
+        bounds = rare.reshape(documents, -1, BLOCK).max(2) + queries @ self.largest
+
+        score, near = np.zeros((documents, count)), np.full((documents, count), -1)
         for block in np.argsort(-bounds.sum(0), kind="stable"):
-            rows = np.flatnonzero(bounds[:, block] > score[:, -1])
-            if not len(rows):
+            open_ = np.flatnonzero(bounds[:, block] * (1 + 1e-6) > score[:, -1])
+            if not len(open_):
                 continue
-            at, used, weights = self.blocks[block]
-            found = queries[np.ix_(rows, used)] @ weights
-            places = np.broadcast_to(np.arange(at, at + found.shape[1]), found.shape)
-            every = np.concatenate([score[rows], found], 1)
+            held = slice(block * BLOCK, (block + 1) * BLOCK)
+            found = rare[open_, held] + queries[open_] @ self.common[:, held]
+            every = np.concatenate([score[open_], found], 1)
+            places = np.concatenate([near[open_], np.broadcast_to(np.arange(held.start, held.stop), found.shape)], 1)
             best = np.argsort(-every, axis=1, kind="stable")[:, :count]
-            score[rows] = np.take_along_axis(every, best, 1)
-            place[rows] = np.take_along_axis(np.concatenate([place[rows], places], 1), best, 1)
-        place[score <= 0] = -1
-        return score, place
+            score[open_] = np.take_along_axis(every, best, 1)
+            near[open_] = np.take_along_axis(places, best, 1)
+        near[score <= 0] = -1
+        return score, near
 
     def votes(self, score: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The toxic share of the neighbours, each with its squared cosine as weight; -1 without any."""
@@ -137,22 +158,15 @@ def held_out(key: Column) -> Column:
 
 
 def without_copies(examples: DataFrame) -> DataFrame:
-    """One of each group of near copies, whose shared words would all seem to go with its label.
-
-    Near copies agree in most MinHash values of their word 5-grams, and other texts in none.
-    """
-    sketched = sketches(examples, "doc_id", "text", 5, COPY_HASHES, 1, seed=11)
-    kept = sketched.select(F.col("doc.key").alias("doc_id"), F.coalesce("bands", F.array(F.col("doc.hash"))).alias("bands"))
-    for at in range(COPY_HASHES):
-        kept = kept.withColumn("band", F.coalesce(F.get("bands", F.lit(at)), F.xxhash64("doc_id"))).groupBy("band").agg(
-            F.min(F.struct("doc_id", "bands")).alias("first")).select("first.*")
-    return examples.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """One of each class of near copies with the same label, whose shared words would all seem to go with it."""
+    classes = similar_documents(examples).select("doc_id", "class_id")
+    return examples.join(classes, "doc_id").dropDuplicates(["class_id", "toxic"]).drop("class_id")
 
 
-def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS):
-    """(terms, idf, index, calibration) from at most ``sample`` labelled documents of each label.
+def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
+    """(terms, their weights, index, calibration) from at most ``sample`` labelled documents of each label.
 
-    Inverse document frequencies are counted over all of ``docs``.
+    All words of these documents are terms. Inverse document frequencies are counted over all of ``docs``.
     """
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -186,53 +200,55 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int
     overall = F.col("documents") / (sizes[0] + sizes[1] + 1.0)
     apart = F.abs(toxic - clean) / F.sqrt(overall * (1 - overall) * (1 / sizes[1] + 1 / sizes[0]))
     telling = (F.col("documents") >= LEAST_DOCUMENTS) & (apart >= LEAST_APART) & (F.greatest(toxic / clean, clean / toxic) >= LEAST_RATIO)
-    best = np.array(sorted(r["term"] for r in counts.where(telling).orderBy(F.desc(apart), "term").limit(terms).select("term").collect()), np.int64)
-    if not len(best):
+    chosen = counts.select("term", telling.alias("telling")).where(telling | (F.col("term").bitwiseAND(1) == 0)).toArrow().sort_by("term")
+    terms, told = chosen["term"].to_numpy(), chosen["telling"].to_numpy()
+    if not len(terms):
         return None
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(len(best), np.int64), 0
+        total, rows = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            for _, counted in term_frequencies(batch.column(0), best):
-                total += (counted > 0).sum(0)
-                rows += len(counted)
-        yield pa.RecordBatch.from_arrays([pa.array([*range(len(best)), -1], pa.int32()), pa.array([*total, rows], pa.int64())], ["place", "n"])
-
-    spread = {r["place"]: r["n"] for r in docs.select("text").mapInArrow(frequencies, "place int, n long")
-              .groupBy("place").agg(F.sum("n").alias("n")).collect()}
-    idf = np.log((1.0 + spread[-1]) / (1.0 + np.array([spread[i] for i in range(len(best))]))).astype(np.float32) + 1e-3
+            for _, count, _, place, _ in term_counts(batch.column(0), terms):
+                total += np.bincount(place, minlength=len(terms))
+                rows += count
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1), pa.int32()), pa.array(np.append(total[found], rows), pa.int64())], ["place", "n"])
+
+    spread = (docs.select("text").mapInArrow(frequencies, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    place, n = spread["place"].to_numpy(), spread["n"].to_numpy()
+    documents = np.zeros(len(terms))
+    documents[place[place >= 0]] = n[place >= 0]
+    weights = (np.log((1.0 + n[place < 0]) / (1.0 + documents)) + 1e-3) * np.where(told, 1.0, FAINT)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, counted in term_frequencies(batch.column(2), best):
-                used = [np.flatnonzero(row) for row in counted]
+            for first, count, row, place, n in term_counts(batch.column(2), terms):
+                ends = np.cumsum(np.bincount(row, minlength=count))[:-1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(counted)), batch.column(1).slice(first, len(counted)),
-                     pa.array(used, pa.list_(pa.int32())), pa.array([row[u] for row, u in zip(counted, used)], pa.list_(pa.float32()))],
+                    [batch.column(0).slice(first, count), batch.column(1).slice(first, count),
+                     pa.array(np.split(place, ends), pa.list_(pa.int32())), pa.array(np.split(n, ends), pa.list_(pa.int32()))],
                     ["doc_id", "toxic", "places", "counts"])
 
     rows = examples.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
-        vectors, "doc_id long, toxic int, places array<int>, counts array<float>").orderBy("doc_id").collect()
-    counted = np.zeros((len(rows), len(best)), np.float32)
-    for at, row in enumerate(rows):
-        counted[at, row["places"]] = row["counts"]
-    queries = weighted(counted, idf)
-    index = ExampleIndex(queries, np.array([r["toxic"] for r in rows], float), np.array([r["doc_id"] for r in rows]))
-    own = np.array([r["doc_id"] for r in rows])
-    score, place = index.nearest(queries, NEIGHBOURS + 1)  # each example without itself
-    itself = index.ids[place] == own[:, None]
-    place[itself | (np.arange(NEIGHBOURS + 1) == NEIGHBOURS) & ~itself.any(1, keepdims=True)] = -1
-    label = np.array([r["toxic"] for r in rows], float)
+        vectors, "doc_id long, toxic int, places array<int>, counts array<int>").orderBy("doc_id").toArrow().combine_chunks()
+    own, label = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
+    row = np.repeat(np.arange(len(own)), pc.list_value_length(rows["places"]).to_numpy())
+    place = pc.list_flatten(rows["places"]).to_numpy().astype(np.int64)
+    vector = weighted(row, place, pc.list_flatten(rows["counts"]).to_numpy(), weights)
+    index = ExampleIndex(row, place, vector, len(terms), label, own)
+    score, near = index.nearest(row, place, vector, len(own), NEIGHBOURS + 1)  # each example without itself
+    itself = index.ids[near] == own[:, None]
+    near[itself | (np.arange(NEIGHBOURS + 1) == NEIGHBOURS) & ~itself.any(1, keepdims=True)] = -1
     weight = np.where(label == 1, totals[1] / sizes[1], totals[0] / sizes[0])  # as frequent as among all labels
-    return best, idf, index, calibration(index.votes(score, place), label, weight)
+    return terms, weights, index, calibration(index.votes(score, near), label, weight)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = REJECTED, sample: int = SAMPLE) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1), predicted (1 from ``threshold``) and evidence.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are ignored). Labels of the held-out third are never
-    used. ``evidence`` holds the three nearest examples with their cosine and label. A text that shares no
-    indexed term with any example, such as an empty or null one, gets the toxic share of such examples.
+    used. ``evidence`` holds the three nearest examples with their cosine and label. Words that no example has don't
+    count. A text that shares no word with any example, such as an empty or null one, gets the toxic share of such examples.
     Without examples of both labels every score is 0.
     """
     return scored_documents(docs, labels, threshold, sample).select(
@@ -250,10 +266,10 @@ def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float, sampl
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float32()), ("toxic", pa.int32())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, idf, index, (steps, chances) = pickle.loads(shared.value)
+        terms, weights, index, (steps, chances) = pickle.loads(shared.value)
         for batch in batches:
-            for first, counted in term_frequencies(batch.column(2), terms):
-                cosine, place = index.nearest(weighted(counted, idf), NEIGHBOURS)
+            for first, count, row, place, n in term_counts(batch.column(2), terms):
+                cosine, place = index.nearest(row, place, weighted(row, place, n, weights), count, NEIGHBOURS)
                 votes = np.round(index.votes(cosine, place), 2)
                 score = np.where(votes < 0, chances[0] if steps[0] < 0 else 0.0, np.interp(votes, steps, chances))
                 near = [[{"doc_id": int(index.ids[p]), "cosine": float(c), "toxic": int(index.toxic[p])}

@@ -1,4 +1,7 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 
@@ -35,14 +38,39 @@ def test_held_out_documents_are_told_apart(spark):
     assert kept.columns == table.columns and 680 < kept.count() < 760
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 12)
     rng = np.random.default_rng(2)
     unit = lambda x: x / np.maximum(np.sqrt((x * x).sum(1, keepdims=True)), 1e-9)
-    examples = unit((rng.random((700, 40)) * (rng.random((700, 40)) < 0.1)).astype(np.float32))
-    queries = unit((rng.random((50, 40)) * (rng.random((50, 40)) < 0.2)).astype(np.float32))
-    index = toxicity.ExampleIndex(examples, np.zeros(700), np.arange(700))
-    score, _ = index.nearest(queries, 7)
-    assert np.allclose(score, -np.sort(-(queries @ examples.T), axis=1)[:, :7], atol=1e-6)
+    examples = unit(rng.random((700, 40)) * (rng.random((700, 40)) < np.linspace(0.01, 0.5, 40)))
+    queries = unit(rng.random((150, 40)) * (rng.random((150, 40)) < 0.2))
+    entries = lambda x: (*np.nonzero(x), x[np.nonzero(x)])
+    index = toxicity.ExampleIndex(*entries(examples), 40, np.zeros(700), np.arange(700))
+    score, place = index.nearest(*entries(queries), 150, 7)
+    every = queries @ examples.T
+    assert np.allclose(score, -np.sort(-every, axis=1)[:, :7], atol=1e-6)
+    assert np.allclose(np.take_along_axis(every, index.ids[place], 1)[place >= 0], score[place >= 0], atol=1e-6)
+
+
+def test_neighbours_equal_a_search_by_hand_from_the_texts(spark):
+    """Too few labels for any word to be telling, so the weights are plain TF-IDF."""
+    docs, labels = corpus()
+    docs, labels = docs[:60] + [(700, docs[5][1], "copy")], [label for label in labels if label[0] < 60]
+    found = toxicity.toxicity_scores(spark.createDataFrame(docs, "doc_id long, text string, row string"),
+                                     spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
+    used = {i for i, *_ in labels if zlib.crc32(str(i).encode()) % 3 != 1}
+    texts = {i: Counter(text.split()) for i, text, _ in docs}
+    spread = Counter(word for words in texts.values() for word in words)
+    known = {word for i in used for word in texts[i]}
+    vectors = {i: {w: math.log1p(n) * (math.log((1 + len(docs)) / (1 + spread[w])) + 1e-3) for w, n in words.items() if w in known}
+               for i, words in texts.items()}
+    norm = {i: math.sqrt(sum(x * x for x in v.values())) or 1 for i, v in vectors.items()}
+    for r in found:
+        cosines = sorted((sum(x * vectors[i].get(w, 0) for w, x in vectors[r.doc_id].items()) / norm[i] / norm[r.doc_id] for i in used), reverse=True)
+        assert np.allclose([e.cosine for e in r.evidence], [c for c in cosines[:3] if c > 0], atol=1e-5)
+    assert len({r.score for r in found}) > 1
+    if 5 in used:
+        assert abs(next(r for r in found if r.doc_id == 700).evidence[0].cosine - 1) < 1e-6
 
 
 def test_no_documents_and_no_labels(spark, docs, documents, no_docs):
