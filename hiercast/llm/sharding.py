@@ -47,14 +47,41 @@ def shuffled_shards(docs: DataFrame, shards: int = 40, key: str = "doc_id", text
     a rerun gives the same slots whatever order rows arrive in. Input columns named shard or slot are
     replaced.
     """
-    total = docs.select(F.sum(record_size(F.col(text)))).first()[0] or 0
-    buckets = max(1, math.ceil(total / shards / bucket_bytes))
     place = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
-    scattered = packed(docs, shard=shard_of(F.col(key), shards, seed),
-                       bucket=F.pmod(place, F.lit(buckets)).cast("int"), place=place)
+    scattered = packed(docs, shard=shard_of(F.col(key), shards, seed), place=place)
+    return _shuffled(scattered, docs.columns, _buckets(docs, text, shards, bucket_bytes), seed)
+
+
+def shuffled_stream(docs: DataFrame, shards: int = 40, text: str = "text", seed: int = 29,
+                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """All input columns of a stored table, cut into ``shards`` in its stored order, each shuffled on its own.
+
+    A curriculum in the order of the rows so stays from shard to shard. Shards differ by one row at most. Every row counts
+    by its place in the table, so equal rows are told apart, and readings of one document lie as far apart as in
+    the table. ``docs`` must come straight from Parquet files. Adds ``shard`` and ``slot`` like ``shuffled_shards``.
+    """
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    total = docs.count()
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    start = docs.groupBy(file.alias("file")).count().select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    placed = packed(docs, file=file, at=row).join(start, "file").withColumn("at", F.col("first") + F.col("at"))
+    scattered = placed.select("row", F.floor(F.col("at") * shards / max(total, 1)).cast("int").alias("shard"),
+                              F.xxhash64(F.lit(seed), "at").alias("place"))
+    return _shuffled(scattered, docs.columns, _buckets(docs, text, shards, bucket_bytes), seed)
+
+
+def _buckets(docs: DataFrame, text: str, shards: int, bucket_bytes: int) -> int:
+    """How many buckets of ``bucket_bytes`` a shard has on average."""
+    total = docs.select(F.sum(record_size(F.col(text)))).first()[0] or 0
+    return max(1, math.ceil(total / shards / bucket_bytes))
+
+
+def _shuffled(scattered: DataFrame, columns: list[str], buckets: int, seed: int) -> DataFrame:
+    """The rows of (row, shard, place), dealt to buckets by place and shuffled in each."""
+    scattered = scattered.withColumn("bucket", F.pmod("place", F.lit(buckets)).cast("int"))
     counts = scattered.groupBy("shard", "bucket").count()
     running = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket"))
-    starts = counts.select("shard", "bucket", (running - F.col("count")).alias("start"))
+    starts = counts.select(F.col("shard").alias("of_shard"), F.col("bucket").alias("of_bucket"), (running - F.col("count")).alias("start"))
     schema = StructType([scattered.schema["row"], StructField("shard", IntegerType()),
                          StructField("slot", LongType())])
 
@@ -68,9 +95,9 @@ def shuffled_shards(docs: DataFrame, shards: int = 40, key: str = "doc_id", text
             "row": rows["row"].take(pa.array(order, pa.int64())), "shard": rows["shard"],
             "slot": pa.array(range(first, first + len(order)), pa.int64())})
 
-    placed = (scattered.groupBy("shard", "bucket").cogroup(starts.groupBy("shard", "bucket"))
+    placed = (scattered.groupBy("shard", "bucket").cogroup(starts.groupBy("of_shard", "of_bucket"))
               .applyInArrow(shuffle_bucket, schema))
-    return unpacked(placed, docs.columns, shard=F.col("shard"), slot=F.col("slot"))
+    return unpacked(placed, columns, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def written_shards(docs: DataFrame, path: str | None = None, **options) -> DataFrame:
