@@ -11,10 +11,10 @@ pass count more than it must; they never change a count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, words int, phrase string, n long"
+#: Phrases written out at once.
+_TOGETHER = 50_000
 
 
 class Runs:
@@ -76,53 +77,58 @@ def _seeds(langs: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return coded, wordhash.mixed(own + _BASE)[coded.indices.to_numpy()]
 
 
-def _held(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    if bits is None:
-        return np.zeros(len(hashes), bool)
+def _both_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each two neighbours, whether the bit table holds both."""
     at = hashes & np.uint64(BITS - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    held = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return held[:-1] & held[1:]
 
 
-def counted(texts: DataFrame, proposed=None, before=None, everything: bool = False) -> DataFrame:
-    """(lang, words, phrase, n) of the phrases of (lang, text) that ``proposed`` asks for.
+def _unpacked(bits) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits.value), np.uint8)
 
-    ``proposed`` and ``before`` are broadcast bit tables. A phrase counts if both its parts, without its
+
+def counted(texts: DataFrame, proposed, before=None) -> DataFrame:
+    """(lang, phrase, n) of the phrases of (lang, text) that ``proposed`` asks for.
+
+    ``proposed`` and ``before`` are broadcast bit tables, compressed. A phrase counts if both its parts, without its
     last and without its first word, are proposed, and were not so ``before``. The first pass, without
-    ``before``, also counts all single words, and their sum under ``words`` 0. ``everything`` counts all phrases.
+    ``before``, also counts all single words, and their sum as the phrase ``""``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, then = proposed and proposed.value, before and before.value
+        now, then = _unpacked(proposed), before and _unpacked(before)
         for batch in batches:
             langs, seeds = _seeds(batch["lang"])
             for row, data, offsets in wordhash.text_slices(batch["text"]):
                 runs = Runs(data, offsets, seeds[row:])
+                if then is None:
+                    own = langs.slice(row, len(offsets) - 1).indices.to_numpy()
+                    sums = np.bincount(own, runs.words.count).astype(np.int64)
+                    held = np.unique(own)
+                    yield _counts(langs.dictionary.take(pa.array(held)), pa.array([""] * len(held)), sums[held])
                 for length, (places, hashes) in enumerate(zip(runs.places, runs.hashes), 1):
-                    if length > 1 and not everything:
-                        part = runs.hashes[length - 2]
-                        asked = _held(now, part)
-                        asked = asked[:-1] & asked[1:]
+                    if length > 1:
+                        asked = _both_held(now, runs.hashes[length - 2])
                         if then is not None:
-                            old = _held(then, part)
-                            asked &= ~(old[:-1] & old[1:])
+                            asked &= ~_both_held(then, runs.hashes[length - 2])
                         places = places[asked[places]]
-                    elif length == 1 and then is not None:
+                    elif then is not None:
                         continue
                     _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                    first = places[first]
-                    lang = langs.take(pa.array(runs.words.doc[first] + row)).cast(pa.string())
-                    yield pa.record_batch([lang, pa.array(np.full(len(first), length, np.int32)), runs.texts(first, length),
-                                           pa.array(n.astype(np.int64))], ["lang", "words", "phrase", "n"])
-                if then is None and not everything:
-                    sums = pd.Series(runs.words.count).groupby(langs.slice(row, len(offsets) - 1).indices.to_numpy()).sum()
-                    yield pa.record_batch([langs.dictionary.take(pa.array(sums.index)), pa.array(np.zeros(len(sums), np.int32)),
-                                           pa.array([""] * len(sums)), pa.array(sums.to_numpy(np.int64))],
-                                          ["lang", "words", "phrase", "n"])
+                    for at in range(0, len(first), _TOGETHER):
+                        some = places[first[at:at + _TOGETHER]]
+                        lang = langs.take(pa.array(runs.words.doc[some] + row)).cast(pa.string())
+                        yield _counts(lang, runs.texts(some, length), n[at:at + _TOGETHER])
+
+    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+def _counts(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([lang, phrase, pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
 
 
-def bit_table(phrases: DataFrame, earlier: np.ndarray | None = None) -> np.ndarray:
-    """``BITS`` bits with one set for each of the phrases, and those of an earlier table."""
+def bit_table(phrases: DataFrame, earlier: np.ndarray) -> np.ndarray:
+    """The ``earlier`` table with one more bit set for each of the phrases."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, seeds = _seeds(batch["lang"])
@@ -135,33 +141,42 @@ def bit_table(phrases: DataFrame, earlier: np.ndarray | None = None) -> np.ndarr
     rows = (phrases.select("lang", "phrase").mapInArrow(places, "place long")
             .groupBy(F.bitmap_bucket_number("place").alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator())
-    table = np.zeros((BITS // _ROW_BITS, _ROW_BITS // 8), np.uint8) if earlier is None else earlier.copy().reshape(-1, _ROW_BITS // 8)
+    table = earlier.copy().reshape(-1, _ROW_BITS // 8)
     for row in rows:
         table[row["row"] - 1] |= np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
 
 
-def frequent_phrases(texts: DataFrame, least: int, sample: int = SAMPLE) -> DataFrame:
-    """(lang, words, phrase, n) of every phrase of (lang, text) that occurs ``least`` times or more.
+def _words(phrase: str = "phrase"):
+    return F.when(F.col(phrase) == "", 0).otherwise(F.size(F.split(phrase, " ")))
 
-    Also holds a row with ``words`` 0 for each language: the number of all its words.
-    """
-    spark = texts.sparkSession
-    some = texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(sample)) == 0)
-    # Half of what a phrase at the limit has in the sample, but two at least: one tells nothing.
-    likely = counted(some, everything=True).where(F.col("n") >= max(2, least // (2 * sample)))
-    bits, before = bit_table(likely.where(F.col("words") < LONGEST)), None
-    found = None
+
+def closed_counts(texts: DataFrame, least: int, bits: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Counts of all frequent phrases, in as many passes as the proposals in ``bits`` need, and the final table."""
+    found, before = None, None
     while True:
-        proposed = spark.sparkContext.broadcast(bits)
-        new = scratch_table(counted(texts, proposed, before).where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
+        proposed = texts.sparkSession.sparkContext.broadcast(zlib.compress(bits, 1))
+        new = scratch_table(counted(texts, proposed, before).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
         found = new if found is None else found.unionAll(new)
-        wider = bit_table(new.where(F.col("words").between(1, LONGEST - 1)), bits)
+        if before:
+            before.destroy()
+        wider = bit_table(new.where(_words().between(1, LONGEST - 1)), bits)
         if np.array_equal(wider, bits):
-            return found
+            proposed.destroy()
+            return found, bits
         bits, before = wider, proposed
 
 
+def frequent_phrases(texts: DataFrame, least: int, sample: int = SAMPLE) -> DataFrame:
+    """(lang, phrase, n) of every phrase of (lang, text) that occurs ``least`` times or more.
+
+    The phrase ``""`` of a language has the number of all its words.
+    """
+    some = texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(sample)) == 0)
+    _, proposed = closed_counts(some, max(2, -(-least // sample)), np.zeros(BITS // 8, np.uint8))
+    return closed_counts(texts, least, proposed)[0]
+
+
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, text: str = "text", lang: str = "lang",
                  sample: int = SAMPLE) -> DataFrame:
     """The ``top`` phrases of 2 to 4 words of each language whose parts are mostly found together.
@@ -177,8 +192,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = frequent_phrases(texts, least, sample)
-    counts = found.where("words > 0").select("lang", "phrase", "n")
-    phrases = found.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("parts"))
+    counts = found.where(_words() > 0)
+    phrases = found.where(_words() > 1).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("parts"))
 
     part = lambda start, size: F.array_join(F.slice("parts", start, size), " ")
     cut = F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("cut")
@@ -195,7 +210,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     mostly_within = F.expr(f"cast(longer as decimal(19, 0)) * 100 >= cast(a as decimal(19, 0)) * {covered}")
     kept = weakest.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | ~mostly_within)
-    totals = found.where("words = 0").select("lang", F.col("n").alias("total"))
+    totals = found.where(_words() == 0).select("lang", F.col("n").alias("total"))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
