@@ -38,12 +38,14 @@ PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 #: Examples in one block of the index, terms whose lists are kept in blocks, and documents that are compared at once.
 BLOCK, COMMON, TOGETHER = 128, 512, 64
+#: Bytes of text whose terms are counted at once.
+SLICE = 1 << 19
 REJECTED = 0.7
 
 
 def text_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, number of rows, row of each term, term): words, which are even numbers, and their first letters, odd ones."""
-    for first, data, offsets in text_slices(texts):
+    for first, data, offsets in text_slices(texts, SLICE):
         words = Words(data, offsets, LETTERS)
         even = ~np.uint64(1)
         rows, terms = [words.doc], [words.hash & even]
@@ -57,8 +59,10 @@ def text_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 def term_counts(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, number of rows, row, place, count) of each distinct term of each text that is in the sorted ``terms``."""
     for first, count, row, term in text_terms(texts):
-        place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-        known = terms[place] == term
+        each, at = np.unique(term, return_inverse=True)
+        place = np.minimum(np.searchsorted(terms, each), len(terms) - 1)
+        place = np.where(terms[place] == each, place, -1)[at]
+        known = place >= 0
         pair, n = np.unique(row[known] * len(terms) + place[known], return_counts=True)
         yield first, count, pair // len(terms), pair % len(terms), n
 
@@ -122,9 +126,12 @@ class ExampleIndex:
                 continue
             held = slice(block * BLOCK, (block + 1) * BLOCK)
             found = rare[open_, held] + queries[open_] @ self.common[:, held]
+            nearer = found.max(1) > score[open_, -1]
+            open_, found = open_[nearer], found[nearer]
             every = np.concatenate([score[open_], found], 1)
             places = np.concatenate([near[open_], np.broadcast_to(np.arange(held.start, held.stop), found.shape)], 1)
-            best = np.argsort(-every, axis=1, kind="stable")[:, :count]
+            best = np.argpartition(-every, count - 1, axis=1)[:, :count]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(every, best, 1), axis=1), 1)
             score[open_] = np.take_along_axis(every, best, 1)
             near[open_] = np.take_along_axis(places, best, 1)
         near[score <= 0] = -1
