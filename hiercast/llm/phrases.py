@@ -35,8 +35,8 @@ _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Phrases written out at once.
-_TOGETHER = 50_000
+#: Bytes of text whose phrases are counted at once, and phrases written out at once.
+SLICE, _TOGETHER = 1 << 19, 20_000
 
 
 class Runs:
@@ -99,7 +99,7 @@ def counted(texts: DataFrame, proposed, before=None) -> DataFrame:
         now, then = _unpacked(proposed), before and _unpacked(before)
         for batch in batches:
             langs, seeds = _seeds(batch["lang"])
-            for row, data, offsets in wordhash.text_slices(batch["text"]):
+            for row, data, offsets in wordhash.text_slices(batch["text"], SLICE):
                 runs = Runs(data, offsets, seeds[row:])
                 if then is None:
                     own = langs.slice(row, len(offsets) - 1).indices.to_numpy()

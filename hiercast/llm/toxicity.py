@@ -9,7 +9,6 @@ into a probability with what the same votes say about the examples themselves.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ LEAST_RATIO = 8.0
 PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 #: Examples in one block of the index, terms whose lists are kept in blocks, and documents that are compared at once.
-BLOCK, COMMON, TOGETHER = 128, 512, 64
+BLOCK, COMMON, TOGETHER = 128, 256, 32
 #: Bytes of text whose terms are counted at once.
 SLICE = 1 << 19
 REJECTED = 0.7
@@ -269,11 +268,11 @@ def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float, sampl
     nothing = F.array().cast("array<struct<doc_id:long,cosine:float,toxic:int>>")
     if model is None:
         return base.select("doc", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), nothing.alias("evidence"))
-    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float32()), ("toxic", pa.int32())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, weights, index, (steps, chances) = pickle.loads(shared.value)
+        terms, weights, index, (steps, chances) = shared.value
         for batch in batches:
             for first, count, row, place, n in term_counts(batch.column(2), terms):
                 cosine, place = index.nearest(row, place, weighted(row, place, n, weights), count, NEIGHBOURS)
