@@ -2,15 +2,17 @@
 
 A sample of the documents proposes which phrases may be frequent. A pass over all documents then counts
 these and their negative border: every phrase whose two shorter parts are proposed. Where a phrase of the
-border turns out frequent, its own extensions have not been counted, so a further pass counts them. With
-phrases of at most four words this closes after three such passes.
+border turns out frequent, its own extensions have not been counted, so an expansion pass counts them. That pass
+also extends what it is yet to count, as if it were frequent, so that nothing can be left for another pass.
 
-The proposed phrases reach the tasks as a bit table of fixed size. Two phrases that share a bit only make a
-pass count more than it must; they never change a count.
+These passes know phrases by 64-bit hashes, which are small to shuffle. A last pass counts the frequent ones by
+their words. Sets of phrases reach the tasks as bit tables of fixed size. Phrases that share a bit only make a pass count more than
+it must; they never change a count.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -37,6 +39,8 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text whose phrases are counted at once, and phrases written out at once.
 SLICE, _TOGETHER = 1 << 19, 20_000
+#: Phrases, and bytes of them, that a task adds up before it writes them out.
+HELD, HELD_BYTES = 1 << 18, 1 << 24
 
 
 class Runs:
@@ -69,79 +73,132 @@ class Runs:
         return pa.compute.binary_slice(padded, 0, -1).cast(pa.string())
 
 
+class Tally:
+    """Counts of phrases over many slices of text, by hash, so that each leaves the task about once."""
+
+    def __init__(self):
+        self.hashes, self.entry = np.zeros(0, np.uint64), np.zeros(0, int)
+        self.n, self.phrases = np.zeros(0, np.int64), []
+
+    def add(self, hashes: np.ndarray) -> np.ndarray:
+        """Count the hashes; returns where each new one first stands, in the order of its entry in ``n``."""
+        each, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        at = np.searchsorted(self.hashes, each)
+        known = (np.append(self.hashes, np.uint64(0))[at] == each) & (at < len(self.hashes))
+        self.n[self.entry[at[known]]] += n[known]
+        new = ~known
+        self.hashes = np.insert(self.hashes, at[new], each[new])
+        self.entry = np.insert(self.entry, at[new], len(self.n) + np.arange(new.sum()))
+        self.n = np.concatenate([self.n, n[new]])
+        return first[new]
+
+    def full(self) -> bool:
+        return len(self.n) > HELD or sum(phrase.nbytes for _, phrase in self.phrases) > HELD_BYTES
+
+
 def _seeds(langs: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Each text's language and a hash of it, so that phrases of two languages never meet."""
     coded = langs.dictionary_encode()
     names = coded.dictionary.to_pylist()
-    own = np.array([int.from_bytes(name.encode()[-7:], "big") + 31 * len(name) for name in names], np.uint64)
+    own = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in names], np.uint64)
     return coded, wordhash.mixed(own + _BASE)[coded.indices.to_numpy()]
 
 
-def _both_held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each two neighbours, whether the bit table holds both."""
+def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which phrases the bit table holds."""
     at = hashes & np.uint64(BITS - 1)
-    held = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-    return held[:-1] & held[1:]
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def _unpacked(bits) -> np.ndarray:
     return np.frombuffer(zlib.decompress(bits.value), np.uint8)
 
 
-def counted(texts: DataFrame, proposed, before=None) -> DataFrame:
-    """(lang, phrase, n) of the phrases of (lang, text) that ``proposed`` asks for.
+def hash_counts(texts: DataFrame, lengths: range, proposed=None, before=None) -> DataFrame:
+    """(length, hash, n) of phrases of (lang, text) with as many words as ``lengths`` says.
 
-    ``proposed`` and ``before`` are broadcast bit tables, compressed. A phrase counts if both its parts, without its
-    last and without its first word, are proposed, and were not so ``before``. The first pass, without
-    ``before``, also counts all single words, and their sum as the phrase ``""``.
+    ``proposed`` and ``before`` are broadcast bit tables. A longer phrase than a word counts if both its parts,
+    without its last and without its first word, are proposed. With ``before``, phrases whose parts were proposed
+    then don't count again, and those that do count are taken as proposed parts of longer ones.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, then = _unpacked(proposed), before and _unpacked(before)
+        now, then = proposed and _unpacked(proposed), before and _unpacked(before)
+        tallies = {length: Tally() for length in lengths}
         for batch in batches:
-            langs, seeds = _seeds(batch["lang"])
+            _, seeds = _seeds(batch["lang"])
             for row, data, offsets in wordhash.text_slices(batch["text"], SLICE):
                 runs = Runs(data, offsets, seeds[row:])
-                if then is None:
-                    own = langs.slice(row, len(offsets) - 1).indices.to_numpy()
-                    sums = np.bincount(own, runs.words.count).astype(np.int64)
-                    held = np.unique(own)
-                    yield _counts(langs.dictionary.take(pa.array(held)), pa.array([""] * len(held)), sums[held])
-                for length, (places, hashes) in enumerate(zip(runs.places, runs.hashes), 1):
+                asked = np.zeros(len(runs.hashes[0]), bool)
+                for length in lengths:
+                    places = runs.places[length - 1]
                     if length > 1:
-                        asked = _both_held(now, runs.hashes[length - 2])
+                        parts = _held(now, runs.hashes[length - 2])
+                        if then is not None:
+                            parts |= asked
+                        asked = parts[:-1] & parts[1:]
                         if then is not None:
-                            asked &= ~_both_held(then, runs.hashes[length - 2])
+                            parts = _held(then, runs.hashes[length - 2])
+                            asked &= ~(parts[:-1] & parts[1:])
                         places = places[asked[places]]
-                    elif then is not None:
-                        continue
-                    _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                    for at in range(0, len(first), _TOGETHER):
-                        some = places[first[at:at + _TOGETHER]]
+                    tallies[length].add(runs.hashes[length - 1][places])
+                    if tallies[length].full():
+                        yield _hashes(length, tallies[length])
+                        tallies[length] = Tally()
+        for length, tally in tallies.items():
+            yield _hashes(length, tally)
+
+    return (texts.mapInArrow(count, "length int, hash long, n long")
+            .groupBy("length", "hash").agg(F.sum("n").alias("n")))
+
+
+def _hashes(length: int, tally: Tally) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(np.full(len(tally.n), length, np.int32)), pa.array(tally.hashes.view(np.int64)),
+                            pa.array(tally.n[tally.entry])], ["length", "hash", "n"])
+
+
+def phrase_counts(texts: DataFrame, wanted) -> DataFrame:
+    """(lang, phrase, n) of the phrases in the broadcast bit table ``wanted``, and of all words together as the phrase ``""``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, tally = _unpacked(wanted), Tally()
+        for batch in batches:
+            langs, seeds = _seeds(batch["lang"])
+            for row, data, offsets in wordhash.text_slices(batch["text"], SLICE):
+                runs = Runs(data, offsets, seeds[row:])
+                own = langs.slice(row, len(offsets) - 1).indices.to_numpy()
+                sums, held = np.bincount(own, runs.words.count).astype(np.int64), np.unique(own)
+                yield _counts(langs.dictionary.take(pa.array(held)), pa.array([""] * len(held)), sums[held])
+                for length, (places, hashes) in enumerate(zip(runs.places, runs.hashes), 1):
+                    places = places[_held(table, hashes[places])]
+                    new = places[tally.add(hashes[places])]
+                    for at in range(0, len(new), _TOGETHER):
+                        some = new[at:at + _TOGETHER]
                         lang = langs.take(pa.array(runs.words.doc[some] + row)).cast(pa.string())
-                        yield _counts(lang, runs.texts(some, length), n[at:at + _TOGETHER])
+                        tally.phrases.append((lang, runs.texts(some, length)))
+                if tally.full():
+                    yield from _phrases(tally)
+                    tally = Tally()
+        yield from _phrases(tally)
 
     return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _phrases(tally: Tally) -> Iterator[pa.RecordBatch]:
+    at = 0
+    for lang, phrase in tally.phrases:
+        yield _counts(lang, phrase, tally.n[at:at + len(phrase)])
+        at += len(phrase)
+
+
 def _counts(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([lang, phrase, pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
 
 
-def bit_table(phrases: DataFrame, earlier: np.ndarray) -> np.ndarray:
-    """The ``earlier`` table with one more bit set for each of the phrases."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, seeds = _seeds(batch["lang"])
-            for row, data, offsets in wordhash.text_slices(batch["phrase"]):
-                runs = Runs(data, offsets, seeds[row:])
-                first = np.concatenate([[0], np.cumsum(runs.words.count)[:-1]]).astype(int)
-                hashes = np.choose(runs.words.count - 1, [h[np.minimum(first, len(h) - 1)] if len(h) else np.uint64(0) for h in runs.hashes])
-                yield pa.record_batch([pa.array((hashes & np.uint64(BITS - 1)).astype(np.int64) + 1)], ["place"])
-
-    rows = (phrases.select("lang", "phrase").mapInArrow(places, "place long")
-            .groupBy(F.bitmap_bucket_number("place").alias("row"))
+def bit_table(hashes: DataFrame, earlier: np.ndarray | None = None) -> np.ndarray:
+    """A table with one bit set for each ``hash``, besides those of the ``earlier`` table."""
+    place = F.col("hash").bitwiseAND(BITS - 1) + 1
+    rows = (hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator())
-    table = earlier.copy().reshape(-1, _ROW_BITS // 8)
+    table = (np.zeros(BITS // 8, np.uint8) if earlier is None else earlier.copy()).reshape(-1, _ROW_BITS // 8)
     for row in rows:
         table[row["row"] - 1] |= np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
@@ -151,30 +208,28 @@ def _words(phrase: str = "phrase"):
     return F.when(F.col(phrase) == "", 0).otherwise(F.size(F.split(phrase, " ")))
 
 
-def closed_counts(texts: DataFrame, least: int, bits: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Counts of all frequent phrases, in as many passes as the proposals in ``bits`` need, and the final table."""
-    found, before = None, None
-    while True:
-        proposed = texts.sparkSession.sparkContext.broadcast(zlib.compress(bits, 1))
-        new = scratch_table(counted(texts, proposed, before).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
-        found = new if found is None else found.unionAll(new)
-        if before:
-            before.destroy()
-        wider = bit_table(new.where(_words().between(1, LONGEST - 1)), bits)
-        if np.array_equal(wider, bits):
-            proposed.destroy()
-            return found, bits
-        bits, before = wider, proposed
-
-
 def frequent_phrases(texts: DataFrame, least: int, sample: int = SAMPLE) -> DataFrame:
     """(lang, phrase, n) of every phrase of (lang, text) that occurs ``least`` times or more.
 
     The phrase ``""`` of a language has the number of all its words.
     """
-    some = texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(sample)) == 0)
-    _, proposed = closed_counts(some, max(2, -(-least // sample)), np.zeros(BITS // 8, np.uint8))
-    return closed_counts(texts, least, proposed)[0]
+    send = lambda table: texts.sparkSession.sparkContext.broadcast(zlib.compress(table, 1))
+    some = scratch_table(texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(sample)) == 0), "phrase-sample")
+    bits, proposed = None, None
+    for length in range(1, LONGEST):
+        often = hash_counts(some, range(length, length + 1), proposed).where(F.col("n") >= max(2, -(-least // sample)))
+        bits = bit_table(often, bits)
+        proposed = send(bits)
+
+    every = range(1, LONGEST + 1)
+    often = scratch_table(hash_counts(texts, every, proposed).where(F.col("n") >= least), "frequent-hashes")
+    parts = bit_table(often.where(F.col("length") < LONGEST))
+    frequent = bit_table(often.where(F.col("length") == LONGEST), parts)
+    if (parts & ~bits).any():  # the border failed
+        more = hash_counts(texts, every[1:], send(parts), proposed).where(F.col("n") >= least)
+        frequent = bit_table(more, frequent)
+    found = phrase_counts(texts, send(frequent)).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    return scratch_table(found, "phrase-counts")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, text: str = "text", lang: str = "lang",
