@@ -5,8 +5,8 @@ these and their negative border: every phrase whose two shorter parts are propos
 border turns out frequent, its own extensions have not been counted, so an expansion pass counts them. That pass
 also extends what it is yet to count, as if it were frequent, so that nothing can be left for another pass.
 
-These passes know phrases by 64-bit hashes, which are small to shuffle. A last pass counts the frequent ones by
-their words. Sets of phrases reach the tasks as bit tables of fixed size. Phrases that share a bit only make a pass count more than
+These passes know phrases by 64-bit hashes, which are small to shuffle. A last pass reads the words of the frequent
+ones, each in a few documents that are known to have it. Sets of phrases reach the tasks as bit tables of fixed size. Phrases that share a bit only make a pass read more than
 it must; they never change a count.
 """
 
@@ -41,6 +41,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 SLICE, _TOGETHER = 1 << 19, 20_000
 #: Phrases, and bytes of them, that a task adds up before it writes them out.
 HELD, HELD_BYTES = 1 << 18, 1 << 24
+#: Groups of documents, one of which is noted for each phrase, and how far their number is shifted in bit tables.
+GROUPS, _SHIFT = 1 << 16, 11
 
 
 class Runs:
@@ -78,10 +80,10 @@ class Tally:
 
     def __init__(self):
         self.hashes, self.entry = np.zeros(0, np.uint64), np.zeros(0, int)
-        self.n, self.phrases = np.zeros(0, np.int64), []
+        self.n, self.group, self.phrases = np.zeros(0, np.int64), np.zeros(0, np.int32), []
 
-    def add(self, hashes: np.ndarray) -> np.ndarray:
-        """Count the hashes; returns where each new one first stands, in the order of its entry in ``n``."""
+    def add(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """Count the hashes, found in these groups of documents; returns where each new one first stands, in the order of its entry in ``n``."""
         each, first, n = np.unique(hashes, return_index=True, return_counts=True)
         at = np.searchsorted(self.hashes, each)
         known = (np.append(self.hashes, np.uint64(0))[at] == each) & (at < len(self.hashes))
@@ -90,10 +92,11 @@ class Tally:
         self.hashes = np.insert(self.hashes, at[new], each[new])
         self.entry = np.insert(self.entry, at[new], len(self.n) + np.arange(new.sum()))
         self.n = np.concatenate([self.n, n[new]])
+        self.group = np.concatenate([self.group, groups[first[new]]])
         return first[new]
 
     def full(self) -> bool:
-        return len(self.n) > HELD or sum(phrase.nbytes for _, phrase in self.phrases) > HELD_BYTES
+        return len(self.n) > HELD or sum(batch.nbytes for batch in self.phrases) > HELD_BYTES
 
 
 def _seeds(langs: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -115,7 +118,9 @@ def _unpacked(bits) -> np.ndarray:
 
 
 def hash_counts(texts: DataFrame, lengths: range, proposed=None, before=None) -> DataFrame:
-    """(length, hash, n) of phrases of (lang, text) with as many words as ``lengths`` says.
+    """(length, hash, n, group) of phrases of (lang, text, group) with as many words as ``lengths`` says.
+
+    The group is one that has the phrase.
 
     ``proposed`` and ``before`` are broadcast bit tables. A longer phrase than a word counts if both its parts,
     without its last and without its first word, are proposed. With ``before``, phrases whose parts were proposed
@@ -125,7 +130,7 @@ def hash_counts(texts: DataFrame, lengths: range, proposed=None, before=None) ->
         now, then = proposed and _unpacked(proposed), before and _unpacked(before)
         tallies = {length: Tally() for length in lengths}
         for batch in batches:
-            _, seeds = _seeds(batch["lang"])
+            (_, seeds), groups = _seeds(batch["lang"]), batch["group"].to_numpy()
             for row, data, offsets in wordhash.text_slices(batch["text"], SLICE):
                 runs = Runs(data, offsets, seeds[row:])
                 asked = np.zeros(len(runs.hashes[0]), bool)
@@ -140,62 +145,61 @@ def hash_counts(texts: DataFrame, lengths: range, proposed=None, before=None) ->
                             parts = _held(then, runs.hashes[length - 2])
                             asked &= ~(parts[:-1] & parts[1:])
                         places = places[asked[places]]
-                    tallies[length].add(runs.hashes[length - 1][places])
+                    tallies[length].add(runs.hashes[length - 1][places], groups[row + runs.words.doc[places]])
                     if tallies[length].full():
                         yield _hashes(length, tallies[length])
                         tallies[length] = Tally()
         for length, tally in tallies.items():
             yield _hashes(length, tally)
 
-    return (texts.mapInArrow(count, "length int, hash long, n long")
-            .groupBy("length", "hash").agg(F.sum("n").alias("n")))
+    return (texts.mapInArrow(count, "length int, hash long, n long, group int")
+            .groupBy("length", "hash").agg(F.sum("n").alias("n"), F.min("group").alias("group")))
 
 
 def _hashes(length: int, tally: Tally) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.full(len(tally.n), length, np.int32)), pa.array(tally.hashes.view(np.int64)),
-                            pa.array(tally.n[tally.entry])], ["length", "hash", "n"])
+                            pa.array(tally.n[tally.entry]), pa.array(tally.group[tally.entry])], ["length", "hash", "n", "group"])
 
 
-def phrase_counts(texts: DataFrame, wanted) -> DataFrame:
-    """(lang, phrase, n) of the phrases in the broadcast bit table ``wanted``, and of all words together as the phrase ``""``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, tally = _unpacked(wanted), Tally()
+def phrase_words(texts: DataFrame, wanted, places) -> DataFrame:
+    """(hash, lang, phrase, n) of the phrases in the broadcast bit table ``wanted``, read where ``places`` has their group.
+
+    Each task also gives the number of all words of a language as ``n`` of the phrase ``""``.
+    """
+    names = ["hash", "lang", "phrase", "n"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, at_place, tally = _unpacked(wanted), _unpacked(places), Tally()
         for batch in batches:
-            langs, seeds = _seeds(batch["lang"])
+            (langs, seeds), groups = _seeds(batch["lang"]), batch["group"].to_numpy()
             for row, data, offsets in wordhash.text_slices(batch["text"], SLICE):
                 runs = Runs(data, offsets, seeds[row:])
                 own = langs.slice(row, len(offsets) - 1).indices.to_numpy()
                 sums, held = np.bincount(own, runs.words.count).astype(np.int64), np.unique(own)
-                yield _counts(langs.dictionary.take(pa.array(held)), pa.array([""] * len(held)), sums[held])
-                for length, (places, hashes) in enumerate(zip(runs.places, runs.hashes), 1):
-                    places = places[_held(table, hashes[places])]
-                    new = places[tally.add(hashes[places])]
+                yield pa.record_batch([pa.nulls(len(held), pa.int64()), langs.dictionary.take(pa.array(held)),
+                                       pa.array([""] * len(held)), pa.array(sums[held])], names)
+                for length, (first, hashes) in enumerate(zip(runs.places, runs.hashes), 1):
+                    first = first[_held(table, hashes[first])]
+                    group = groups[row + runs.words.doc[first]]
+                    here = _held(at_place, hashes[first] ^ group.astype(np.uint64) << np.uint64(_SHIFT))
+                    first = first[here]
+                    new = first[tally.add(hashes[first], group[here])]
                     for at in range(0, len(new), _TOGETHER):
                         some = new[at:at + _TOGETHER]
                         lang = langs.take(pa.array(runs.words.doc[some] + row)).cast(pa.string())
-                        tally.phrases.append((lang, runs.texts(some, length)))
+                        tally.phrases.append(pa.record_batch([pa.array(hashes[some].view(np.int64)), lang, runs.texts(some, length),
+                                                              pa.nulls(len(some), pa.int64())], names))
                 if tally.full():
-                    yield from _phrases(tally)
+                    yield from tally.phrases
                     tally = Tally()
-        yield from _phrases(tally)
-
-    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _phrases(tally: Tally) -> Iterator[pa.RecordBatch]:
-    at = 0
-    for lang, phrase in tally.phrases:
-        yield _counts(lang, phrase, tally.n[at:at + len(phrase)])
-        at += len(phrase)
-
+        yield from tally.phrases
 
-def _counts(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([lang, phrase, pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
+    return texts.mapInArrow(read, "hash long, lang string, phrase string, n long")
 
 
 def bit_table(hashes: DataFrame, earlier: np.ndarray | None = None) -> np.ndarray:
     """A table with one bit set for each ``hash``, besides those of the ``earlier`` table."""
-    place = F.col("hash").bitwiseAND(BITS - 1) + 1
+    place = F.col("hash").bitwiseAND(F.lit(BITS - 1).cast("long")) + 1
     rows = (hashes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator())
     table = (np.zeros(BITS // 8, np.uint8) if earlier is None else earlier.copy()).reshape(-1, _ROW_BITS // 8)
@@ -211,10 +215,11 @@ def _words(phrase: str = "phrase"):
 def frequent_phrases(texts: DataFrame, least: int, sample: int = SAMPLE) -> DataFrame:
     """(lang, phrase, n) of every phrase of (lang, text) that occurs ``least`` times or more.
 
-    The phrase ``""`` of a language has the number of all its words.
+    Phrases with equal 64-bit hashes would be counted as one. The phrase ``""`` of a language has the number of all its words.
     """
     send = lambda table: texts.sparkSession.sparkContext.broadcast(zlib.compress(table, 1))
-    some = scratch_table(texts.where(F.pmod(F.xxhash64("text", "lang"), F.lit(sample)) == 0), "phrase-sample")
+    texts = texts.withColumn("group", F.pmod(F.xxhash64("text", "lang"), F.lit(GROUPS)).cast("int"))
+    some = scratch_table(texts.where(F.pmod(F.xxhash64("text", "lang", F.lit(0)), F.lit(sample)) == 0), "phrase-sample")
     bits, proposed = None, None
     for length in range(1, LONGEST):
         often = hash_counts(some, range(length, length + 1), proposed).where(F.col("n") >= max(2, -(-least // sample)))
@@ -226,10 +231,13 @@ def frequent_phrases(texts: DataFrame, least: int, sample: int = SAMPLE) -> Data
     parts = bit_table(often.where(F.col("length") < LONGEST))
     frequent = bit_table(often.where(F.col("length") == LONGEST), parts)
     if (parts & ~bits).any():  # the border failed
-        more = hash_counts(texts, every[1:], send(parts), proposed).where(F.col("n") >= least)
-        frequent = bit_table(more, frequent)
-    found = phrase_counts(texts, send(frequent)).where((F.col("n") >= least) | (F.col("phrase") == ""))
-    return scratch_table(found, "phrase-counts")
+        more = scratch_table(hash_counts(texts, every[1:], send(parts), proposed).where(F.col("n") >= least), "frequent-hashes")
+        often, frequent = often.unionAll(more), bit_table(more, frequent)
+    places = bit_table(often.select(F.col("hash").bitwiseXOR(F.shiftleft(F.col("group").cast("long"), _SHIFT)).alias("hash")))
+    read = scratch_table(phrase_words(texts, send(frequent), send(places)), "phrase-words")
+    totals = read.where("hash IS NULL").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    phrases = read.where("hash IS NOT NULL").select("hash", "lang", "phrase").distinct().join(often.select("hash", "n"), "hash")
+    return scratch_table(phrases.select("lang", "phrase", "n").unionAll(totals), "phrase-counts")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, text: str = "text", lang: str = "lang",
