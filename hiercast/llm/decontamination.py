@@ -23,6 +23,8 @@ WINDOW = 10
 RARE = 3
 #: Words that each of the rarest may be off its place in a near match.
 SLACK = 4
+#: Positions in one stretch of a document; only starts in the same stretch are compared.
+STRETCH = 64
 #: Stands in the index for the end of a document, so that its position is the number of words.
 END = ""
 
@@ -66,12 +68,15 @@ def passage_matches(index: DataFrame, phrases: DataFrame, slack: int = SLACK) ->
         wanted = parts.where(F.col("rank") == F.least(F.lit(rank), "length")).select("phrase_id", "term", "offset")
         shifted = index.join(held(wanted), "term").select(
             "doc", "phrase_id", (F.col("position") - F.col("offset")).alias(f"start{rank}"))
+        stretch = lambda start: F.floor(start / STRETCH)
         if aligned is None:
-            aligned = shifted
-        else:
-            aligned = aligned.join(shifted, ["doc", "phrase_id"]).where(
-                F.abs(F.col(f"start{rank}") - F.col("start1")) <= slack)
-    aligned = scratch_table(aligned, "aligned-terms")
+            aligned = shifted.withColumn("stretch", stretch(F.col("start1")))
+        else:  # a start near the edge of a stretch belongs to the next one too
+            start = F.col(f"start{rank}")
+            reached = F.explode(F.sequence(stretch(start - slack), stretch(start + slack)))
+            aligned = aligned.join(shifted.withColumn("stretch", reached), ["doc", "phrase_id", "stretch"]).where(
+                F.abs(start - F.col("start1")) <= slack)
+    aligned = scratch_table(aligned.drop("stretch"), "aligned-terms")
 
     in_place = F.lit(True)
     for rank in range(2, RARE + 1):

@@ -53,3 +53,14 @@ def test_only_the_contaminated_text_of_a_key_goes(spark):
     kept = decontamination.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"),
                                            spark.createDataFrame([(1, leak)], "item_id long, text string"))
     assert {tuple(r) for r in kept.collect()} == {(5, "something else"), (None, "a clean text"), (None, None)}
+
+
+def test_words_repeated_throughout_a_text_meet_only_nearby(spark):
+    leak = "one two three four five six seven eight nine ten"
+    text = " ".join(["one two three"] * 20_000 + [leak] + ["nine ten"] * 500)
+    docs = spark.createDataFrame([(1, text), (2, f"x {leak}"), (3, "one two three " * 70)], "doc_id long, text string")
+    items = [(7, leak), (8, "three one two three")]
+    found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found}
+    # The four-word item covers all but the first two words of the repeats, and the longer one starts with the next three.
+    assert got == {1: (61_010, 60_008, 2, True), 2: (11, 10, 1, True), 3: (210, 208, 1, True)}
