@@ -5,18 +5,17 @@ A hierarchy is kept as rows, never as an in-memory tree or matrix:
 * a node table ``(node, parent, depth, is_leaf)``;
 * a membership table ``(node, leaf)``, the sparse summing matrix S.
 
-Tree walks loop once per tree level on the driver (a handful of joins each);
-the data itself stays distributed.
+A tree is walked once: each node then carries its ancestors, which give depth, leaves and membership.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiercast.functions.labels import TOTAL, class_label, item_label
 from hiercast.operators.joins import broadcast_if_small
-from hiercast.session import materialize
+from hiercast.session import materialize, scratch_table
 
 PANEL_COLUMNS = ["date", "level", "tier", "class", "unit_sales", "onpromotion", "perishable",
                  "dcoilwtico", "type", "locale", "locale_name", "transferred"]
@@ -137,61 +136,43 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("node", "parent").distinct()
 
 
-def tree_nodes(edges: DataFrame, root: str = TOTAL) -> DataFrame:
-    """Node table of a valid tree: node, parent, depth, is_leaf, leaves.
+def tree_paths(edges: DataFrame, root: str = TOTAL) -> DataFrame:
+    """Every node below ``root`` with its path: node, parent, ancestors (parent first), depth, is_leaf.
 
-    Depth is found level by level from ``root`` (one join per tree level)
-    until a level is empty. A valid tree is never deeper than its number of
-    nodes, so that count bounds the loop even if a cycle hangs below the root
-    (check such input with :func:`tree_validation`). ``leaves`` counts leaf
-    descendants through the ancestor table.
-    """
-    e = broadcast_if_small(distinct_edges(edges)).cache()
-    n_nodes = e.select("node").distinct().count()
-    frontier = e.filter(F.col("node") == F.lit(root)).select("node", "parent",
-                                                             F.lit(0).alias("depth"))
-    levels = [frontier]
-    for depth in range(1, n_nodes + 1):
-        nxt = materialize(e.join(frontier.select(F.col("node").alias("parent")), "parent", "inner")
-                          .select("node", "parent", F.lit(depth).alias("depth")))
-        if nxt.limit(1).count() == 0:
-            break
-        levels.append(nxt)
-        frontier = nxt
-    depth_table = levels[0]
-    for lv in levels[1:]:
-        depth_table = depth_table.unionByName(lv)
-    parents = e.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("node")).distinct()
-    with_leaf = (depth_table.join(parents.withColumn("_has_child", F.lit(True)), "node", "left")
-                 .withColumn("is_leaf", F.col("_has_child").isNull()).drop("_has_child"))
-    anc = tree_ancestors(with_leaf)
-    leaf_counts = (anc.join(with_leaf.filter("is_leaf").select(F.col("node").alias("leaf")), "leaf")
-                   .groupBy("node").agg(F.count("*").alias("leaves")))
-    return (with_leaf.join(leaf_counts, "node", "left")
-            .select("node", "parent", "depth", "is_leaf",
-                    F.coalesce(F.col("leaves"), F.lit(0)).cast("bigint").alias("leaves")))
-
-
-def tree_ancestors(nodes: DataFrame) -> DataFrame:
-    """(node, leaf) pairs where ``leaf`` is ``node`` itself or one of its descendants.
-
-    The descendant relation is closed by doubling: each round joins the known
-    (ancestor, descendant) pairs with themselves, so a chain of depth d needs
-    about log2(d) rounds. Every round is stored before the next, so plans stay
-    flat; the result is linear in nodes × depth.
+    One walk gives all that later steps ask of a tree. Each round appends the path of a node's topmost known
+    ancestor, so paths double in length and a chain of depth d takes about log2(d) rounds. Nodes on or below a
+    cycle, or below a parent that is no node, are left out (:func:`tree_validation` finds them).
     """
-    base = nodes.select(F.col("node"), F.col("node").alias("leaf"))
-    pairs = materialize(nodes.filter(F.col("parent").isNotNull())
-                        .select(F.col("parent").alias("node"), F.col("node").alias("leaf")))
-    while True:
-        upper = pairs.select(F.col("node").alias("_anc"), F.col("leaf").alias("_mid"))
-        longer = (pairs.join(upper, pairs["node"] == upper["_mid"])
-                  .select(F.col("_anc").alias("node"), "leaf"))
-        new = materialize(longer.join(pairs, ["node", "leaf"], "left_anti").distinct())
-        if new.limit(1).count() == 0:
-            break
-        pairs = materialize(pairs.unionByName(new))
-    return base.unionByName(pairs).distinct()
+    known = distinct_edges(edges)
+    parents = known.where("parent IS NOT NULL").select(F.col("parent").alias("node"), F.lit(False).alias("is_leaf")).distinct()
+    paths = scratch_table(known.join(parents, "node", "left").select(
+        "node", "parent", F.coalesce("is_leaf", F.lit(True)).alias("is_leaf"),
+        F.array_compact(F.array("parent")).alias("ancestors")), "tree-paths")
+    top = F.try_element_at("ancestors", F.lit(-1))
+    longest = 1
+    while (paths.select(F.max(F.size("ancestors"))).first()[0] or 0) >= longest:
+        upper = paths.select(F.col("node").alias("top"), F.col("ancestors").alias("further"))
+        longer = paths.withColumn("top", top).join(upper, "top", "left").select(
+            "node", "parent", "is_leaf",
+            F.concat("ancestors", F.coalesce("further", F.array().cast("array<string>"))).alias("ancestors"))
+        line = F.concat(F.array("node"), "ancestors")
+        paths = scratch_table(longer.where(F.size(F.array_distinct(line)) == F.size(line)), "tree-paths")
+        longest *= 2
+    return (paths.where((F.col("node") == root) | (top == root))
+            .select("node", "parent", "ancestors", F.size("ancestors").alias("depth"), "is_leaf"))
+
+
+def leaf_and_ancestors() -> Column:
+    """For a row of :func:`tree_paths`, one row for the node itself and one for each of its ancestors."""
+    return F.explode(F.concat(F.array("node"), "ancestors"))
+
+
+def tree_nodes(edges: DataFrame, root: str = TOTAL) -> DataFrame:
+    """Node table of a valid tree: node, parent, depth, is_leaf, leaves (leaf descendants, 1 for a leaf)."""
+    tree = tree_paths(edges, root)
+    leaves = (tree.where("is_leaf").select(leaf_and_ancestors().alias("node"))
+              .groupBy("node").agg(F.count("*").alias("leaves")))
+    return tree.join(leaves, "node").select("node", "parent", "depth", "is_leaf", "leaves")
 
 
 def tree_validation(edges: DataFrame) -> DataFrame:

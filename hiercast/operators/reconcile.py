@@ -271,22 +271,25 @@ def _entries(rows, columns, values: np.ndarray, names: tuple[str, str, str]) ->
 
 
 def reconcile_mint(values: DataFrame, tree: DataFrame, residuals: DataFrame, time: str = "date",
-                   value_col: str = "base", shrink: float = 0.5) -> DataFrame:
+                   value_col: str = "base", shrink: float = 0.5, ridge: float = 0.0) -> DataFrame:
     """Minimum-trace reconciliation over a tree with the shrunk covariance of ``residuals``.
 
     ``values`` (time, node, value_col) and ``residuals`` (time, node, e) lie on dense grids. With
     Sigma = E E' / T, the covariance W has ``(1 - shrink) * Sigma`` off its diagonal and
-    ``max(Sigma_nn, floor)`` on it. So W is a diagonal D plus the product of a matrix with one column
+    ``max(Sigma_nn, floor)`` on it. With a ``ridge``, W is Sigma itself plus that share of its floored diagonal,
+    and ``shrink`` has no effect. So W is a diagonal D plus the product of a matrix with one column
     per past date, and W's solution follows from D's. The tree passes solve D for the forecasts
     and for the errors of each date; what is left is a system with one row per date of ``residuals``.
     Returns (time, node, x).
     """
     times = residuals.select(time).distinct().count()
+    shrink = 0.0 if ridge else shrink
     scale = (1.0 - shrink) / max(times, 1)
     own = residuals.groupBy("node").agg((F.sum(F.col("e") * F.col("e")) / max(times, 1)).alias("own"))
     known = F.coalesce("own", F.lit(0.0))
+    floored = F.greatest(known, F.lit(WEIGHT_FLOOR))
     weights = materialize(tree.select("node").join(own, "node", "left").select(
-        "node", (F.greatest(known, F.lit(WEIGHT_FLOOR)) - (1.0 - shrink) * known).alias("w")))
+        "node", (ridge * floored if ridge else floored - (1.0 - shrink) * known).alias("w")))
     stacked = materialize(
         values.select(F.lit("base").alias("series"), time, "node", F.col(value_col).alias("value"))
         .unionByName(residuals.select(F.lit("error").alias("series"), time, "node", F.col("e").alias("value"))))
@@ -312,8 +315,12 @@ def reconcile_mint(values: DataFrame, tree: DataFrame, residuals: DataFrame, tim
     def solve(part: pd.DataFrame) -> pd.DataFrame:
         left, right = (part[part["series"] == series].pivot(index="a", columns="b", values="v")
                        for series in ("error", "base"))
-        left = left.reindex(columns=left.index)
-        solved = np.linalg.solve(np.eye(len(left)) + scale * left.to_numpy(), right.reindex(left.index).to_numpy())
+        # The right side lies in the space that the errors span. Rounding beyond it would swell with a small ridge.
+        square = left.reindex(columns=left.index).to_numpy()
+        size, axes = np.linalg.eigh((square + square.T) / 2)
+        spanned = size > 10 * len(size) * np.finfo(float).eps * size[-1]
+        size, axes = size[spanned], axes[:, spanned]
+        solved = axes @ ((axes.T @ right.reindex(left.index).to_numpy()) / (1 + scale * size)[:, None])
         return _entries(left.index, right.columns, solved, ("a", "b", "v"))
 
     def correct(part: pd.DataFrame, solved: pd.DataFrame) -> pd.DataFrame:

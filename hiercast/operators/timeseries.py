@@ -8,16 +8,14 @@ the sums; the output size is series × hours by definition.
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from hiercast.operators.hierarchy import tree_ancestors, tree_nodes
-from hiercast.operators.joins import broadcast_if_small
-from hiercast.session import materialize
 
+from hiercast.operators.hierarchy import leaf_and_ancestors
 
 
 def hour_of(ts: str) -> Column:
@@ -39,10 +37,10 @@ def hour_range(readings: DataFrame):
 
 
 def densify_hours(sums: DataFrame, nodes: DataFrame, lo, hi) -> DataFrame:
-    """Every node of ``nodes`` on every hour in [lo, hi]; missing sums become 0.0."""
-    cells = nodes.select("node", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    """Every row of ``nodes`` on every hour in [lo, hi], with its amount; missing sums become 0.0."""
+    cells = nodes.select("*", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return (cells.join(sums.select("node", "hour", "amount"), ["node", "hour"], "left")
-            .select("node", "hour", F.coalesce("amount", F.lit(0.0)).alias("amount")))
+            .select(*cells.columns, F.coalesce("amount", F.lit(0.0)).alias("amount")))
 
 
 def hourly_resample(readings: DataFrame) -> DataFrame:
@@ -52,22 +50,18 @@ def hourly_resample(readings: DataFrame) -> DataFrame:
     return densify_hours(hourly_sums(readings), nodes, lo, hi)
 
 
-def tree_hourly_rollup(readings: DataFrame, edges: DataFrame, tree: DataFrame | None = None) -> DataFrame:
-    """Hourly amount of every tree node: leaves from readings, other nodes summed over leaves.
+def tree_hourly_rollup(readings: DataFrame, tree: DataFrame) -> DataFrame:
+    """Hourly amount of every node of ``tree`` (from :func:`tree_paths`): leaves from readings, other nodes summed over leaves.
 
-    Readings of nodes that are not leaves are ignored. Returns (node, hour, depth, amount).
+    Readings of nodes that are not leaves are ignored. Returns (node, hour, depth, amount). Only hours with
+    readings are summed up the tree; the empty ones are added last.
     """
-    tree = tree if tree is not None else materialize(tree_nodes(edges))
-    leaves = broadcast_if_small(tree.filter(F.col("is_leaf")).select("node"))
     lo, hi = hour_range(readings)
-    sums = hourly_sums(readings).join(leaves, "node", "left_semi")
-    leaf_hours = densify_hours(sums, leaves, lo, hi)
-    members = broadcast_if_small(
-        tree_ancestors(tree).join(leaves.select(F.col("node").alias("leaf")), "leaf", "left_semi"))
-    rolled = (leaf_hours.withColumnRenamed("node", "leaf").join(members, "leaf", "inner")
+    leaves = tree.where("is_leaf").select("node", "ancestors")
+    rolled = (hourly_sums(readings).join(leaves, "node")
+              .select(leaf_and_ancestors().alias("node"), "hour", "amount")
               .groupBy("node", "hour").agg(F.sum("amount").alias("amount")))
-    return rolled.join(broadcast_if_small(tree.select("node", "depth")), "node", "inner") \
-        .select("node", "hour", "depth", "amount")
+    return densify_hours(rolled, tree.select("node", "depth"), lo, hi).select("node", "hour", "depth", "amount")
 
 
 def same_hour_yesterday(rollup: DataFrame, lag_hours: int = 24) -> DataFrame:
@@ -78,56 +72,49 @@ def same_hour_yesterday(rollup: DataFrame, lag_hours: int = 24) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Additive trend + seasonality model, fitted per series in a grouped-map task.
+# Additive model: a trend that bends, and daily and weekly seasonality.
 
-FORECAST_SCHEMA = T.StructType([
-    T.StructField("node", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("step", T.IntegerType()),
-    T.StructField("predictions", T.DoubleType()),
-])
+#: Hours in a season, and sine and cosine pairs that describe it.
+SEASONS = ((24, 4), (168, 3))
+#: Places where the trend may bend, evenly spaced over the first part of the series.
+BENDS, BENDING_PART = 12, 0.9
+#: What a bend costs, as a share of the hours; other terms cost next to nothing.
+BEND_COST, TERM_COST = 1e-4, 1e-6
 
 
-def _design(hours_since: np.ndarray, scale: float, daily_order: int, weekly_order: int) -> np.ndarray:
-    t = hours_since / scale
-    cols = [np.ones_like(t), t]
-    for period, order in ((24.0, daily_order), (168.0, weekly_order)):
-        for k in range(1, order + 1):
-            ang = 2.0 * np.pi * k * hours_since / period
-            cols.append(np.sin(ang))
-            cols.append(np.cos(ang))
-    return np.column_stack(cols)
+def additive_terms(hours: int, bends: int) -> list[tuple[str, float]]:
+    """The terms of the model over a series of ``hours`` hours, as (kind, parameter)."""
+    waves = [(kind, 2 * math.pi * k / period) for period, order in SEASONS for k in range(1, order + 1) for kind in ("sin", "cos")]
+    return [("bend", hours * BENDING_PART * k / (bends + 1)) for k in range(1, bends + 1)] + [("one", 0.0), ("slope", 0.0)] + waves
 
 
-def fit_additive(pdf: pd.DataFrame, horizon: int, daily_order: int = 4, weekly_order: int = 3,
-                 ridge: float = 1e-3) -> pd.DataFrame:
-    """Least-squares fit of a linear trend plus daily and weekly Fourier terms for one series.
+def forecast_additive(hourly: DataFrame, horizon: int = 10, bends: int = BENDS) -> DataFrame:
+    """Forecast each node ``horizon`` hours past the last hour: (node, ts, step, predictions).
 
-    Forecasts ``horizon`` hours after the last hour of the series.
-    """
-    pdf = pdf.sort_values("hour")
-    hours = pd.to_datetime(pdf["hour"]).to_numpy(dtype="datetime64[us]")
-    origin = hours[0]
-    h = (hours - origin).astype("timedelta64[s]").astype(np.float64) / 3600.0
-    y = pdf["amount"].to_numpy(dtype=np.float64)
-    scale = max(h[-1], 1.0)
-    x = _design(h, scale, daily_order, weekly_order)
-    gram = x.T @ x + ridge * np.eye(x.shape[1])
-    coef = np.linalg.solve(gram, x.T @ y)
-    future_h = h[-1] + np.arange(1, horizon + 1, dtype=np.float64)
-    pred = _design(future_h, scale, daily_order, weekly_order) @ coef
-    last = hours[-1]
-    ts = last + (np.arange(1, horizon + 1) * np.timedelta64(1, "h")).astype("timedelta64[us]")
-    return pd.DataFrame({"node": pdf["node"].iloc[0], "ts": pd.to_datetime(ts),
-                         "step": np.arange(1, horizon + 1, dtype=np.int32),
-                         "predictions": np.nan_to_num(pred)})
-
-
-def forecast_additive(hourly: DataFrame, horizon: int = 10) -> DataFrame:
-    """Fit :func:`fit_additive` to every node's hourly series in parallel (one group per node).
-
-    A group is one node's hours, bounded by the time span rather than by the
-    number of readings.
+    ``hourly`` has (node, hour, amount); an hour without a row counts as 0, as does a null amount. The model is
+    least squares on a trend with up to ``bends`` changes of slope plus daily and weekly waves. All series share
+    their hours, so the normal equations are solved once for all, and a series adds only one sum for each term.
     """
-    return (hourly.select("node", "hour", "amount").groupBy("node")
-            .applyInPandas(lambda pdf: fit_additive(pdf, horizon), FORECAST_SCHEMA))
+    first, last = hourly.select(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        return hourly.select("node", F.col("hour").alias("ts"), F.lit(0).alias("step"), F.lit(0.0).alias("predictions"))
+    hours = int((last - first).total_seconds()) // 3600 + 1
+    terms = additive_terms(hours, bends)
+    at = np.arange(hours + horizon, dtype=float)
+    values = {"one": lambda p: np.ones_like(at), "slope": lambda p: at / hours, "bend": lambda p: np.maximum(at - p, 0) / hours,
+              "sin": lambda p: np.sin(p * at), "cos": lambda p: np.cos(p * at)}
+    design = np.column_stack([values[kind](p) for kind, p in terms])
+    seen, ahead = design[:hours], design[hours:]
+    cost = np.diag([hours * (BEND_COST if kind == "bend" else TERM_COST) for kind, _ in terms])
+    shares = np.linalg.solve(seen.T @ seen + cost, ahead.T).T  # of each term's sum in each forecast
+
+    hour = F.datediff(F.to_date("hour"), F.lit(first.date())) * 24 + F.hour("hour") - first.hour
+    columns = {"one": lambda p: F.lit(1.0), "slope": lambda p: F.col("at") / hours,
+               "bend": lambda p: F.greatest(F.col("at") - p, F.lit(0.0)) / hours,
+               "sin": lambda p: F.sin(F.col("at") * p), "cos": lambda p: F.cos(F.col("at") * p)}
+    sums = (hourly.select("node", hour.cast("double").alias("at"), F.coalesce("amount", F.lit(0.0)).alias("amount"))
+            .groupBy("node").agg(F.array(*[F.sum(F.col("amount") * columns[kind](p)) for kind, p in terms]).alias("sums")))
+    steps = F.array(*[F.struct(F.lit(last + timedelta(hours=n)).cast("timestamp_ntz").alias("ts"), F.lit(n).alias("step"),
+                               F.lit([float(x) for x in row]).alias("shares")) for n, row in enumerate(shares, 1)])
+    total = F.aggregate(F.zip_with("sums", "shares", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return sums.select("node", "sums", F.inline(steps)).select("node", "ts", "step", total.alias("predictions"))

@@ -25,8 +25,8 @@ def tree_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tree_and_rollup(spark: SparkSession, data_dir: str):
     inp = Inputs(spark, data_dir)
-    tree = materialize(hierarchy.tree_nodes(inp.series_tree))
-    rollup = materialize(timeseries.tree_hourly_rollup(inp.readings, inp.series_tree, tree))
+    tree = hierarchy.tree_paths(inp.series_tree)
+    rollup = materialize(timeseries.tree_hourly_rollup(inp.readings, tree))
     return tree, rollup
 
 

@@ -24,6 +24,8 @@ from hiercast.session import materialize, run_folder, table_folder
 from hiercast.sources.replaced import read_current, replace_table
 from hiercast.sources.schemas import FORECASTS
 
+#: Share of its diagonal added to a sample covariance, so that it can be inverted with fewer dates than series.
+SAMPLE_RIDGE = 1e-9
 
 
 def forecast_submissions_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,20 +187,32 @@ def reconciled_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.col("w").alias("weight"), "variance"))
 
 
+def _grid_and_errors(frame_df: DataFrame):
+    """The stored grid, the product tree, and the grid's base forecasts and errors by node."""
+    grid, tree = grid_and_tree(frame_df)
+    values = grid.select("date", F.col("level").alias("node"), "base")
+    errors = grid.select("date", F.col("level").alias("node"), (F.col("actual") - F.col("base")).alias("e"))
+    return grid, tree, values, errors
+
+
 def reconcile_mint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-trace reconciliation with the shrunk sample covariance of grid residuals."""
-    f = frame(Inputs(spark, data_dir))
-    grid, tree = grid_and_tree(f)
-    grid = grid.cache()
-    values = grid.select("date", F.col("level").alias("node"), "base")
-    resid = grid.select("date", F.col("level").alias("node"),
-                        (F.col("actual") - F.col("base")).alias("e"))
-    x = reconcile.reconcile_mint(values, tree, resid)
+    grid, tree, values, errors = _grid_and_errors(frame(Inputs(spark, data_dir)))
+    x = reconcile.reconcile_mint(values, tree, errors)
     out = grid.withColumnRenamed("level", "node").join(x, ["date", "node"], "inner")
     return out.select("date", F.col("node").alias("level"), "tier", "observed",
                       F.col("x").alias("predicted_reconcil"))
 
 
+def reconcile_mint_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-trace reconciliation with the sample covariance as it is, beside the shrunk one: what does shrinkage buy?"""
+    grid, tree, values, errors = _grid_and_errors(frame(Inputs(spark, data_dir)))
+    shrunk = reconcile.reconcile_mint(values, tree, errors).withColumnRenamed("x", "shrunk")
+    sample = reconcile.reconcile_mint(values, tree, errors, ridge=SAMPLE_RIDGE).withColumnRenamed("x", "predicted_reconcil")
+    both = shrunk.join(sample, ["date", "node"]).withColumnRenamed("node", "level")
+    return grid.join(both, ["date", "level"]).select("date", "level", "tier", "observed", "actual", "shrunk", "predicted_reconcil")
+
+
 def compare_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save F as a forecasts table, restart from it and report RMSE per method and tier."""
     f = frame(Inputs(spark, data_dir))

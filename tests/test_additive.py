@@ -31,3 +31,19 @@ def test_held_out_hours(spark):
     for node, part in merged.groupby("node"):
         err = np.sqrt(np.mean((part["predictions"] - part["amount"]) ** 2))
         assert err < 0.5, (node, err)
+
+
+def test_a_trend_that_bends(spark):
+    # Made-up takings that rise until two thirds of the time and fall from there.
+    seen, horizon = 24 * 42, 10
+    value = lambda h: 100 + 0.1 * min(h, 672) - 0.2 * max(h - 672, 0) + 5 * np.sin(2 * np.pi * h / 24)
+    start = dt.datetime(2021, 3, 1)
+    hours = spark.createDataFrame([("a", start + dt.timedelta(hours=h), float(value(h))) for h in range(seen)],
+                                  "node string, hour timestamp_ntz, amount double")
+    worst = {bends: max(abs(r.predictions - value(seen - 1 + r.step)) for r in forecast_additive(hours, horizon, bends).collect())
+             for bends in (0, 12)}
+    assert worst[12] < 2 < 20 < worst[0]
+
+
+def test_no_hours(spark):
+    assert forecast_additive(spark.createDataFrame([], "node string, hour timestamp_ntz, amount double")).count() == 0

@@ -155,6 +155,24 @@ def test_mint_matches_dense_shrunk_covariance(spark, monkeypatch, block):
             assert got[(d, f"n{i}")] == pytest.approx(x[i], abs=1e-7)
 
 
+def test_mint_with_the_sample_covariance_and_few_dates(spark):
+    rng = np.random.default_rng(12)
+    parents, leaves, s = random_tree(rng, 8)
+    n, dates = len(parents), 4
+    yhat = {d: rng.normal(1000, 400, n) for d in range(dates)}
+    e = rng.normal(0, 200, (n, dates))
+    sigma = e @ e.T / dates
+    w = sigma + 1e-9 * np.diag(np.diag(sigma))
+    tree, _, values = tree_frames(spark, parents, leaves, np.ones(n), yhat)
+    errors = spark.createDataFrame([(d, f"n{i}", float(e[i, d])) for d in range(dates) for i in range(n)], "k int, node string, e double")
+    got = {(r["k"], r["node"]): r["x"] for r in reconcile.reconcile_mint(values, tree, errors, time="k", ridge=1e-9).collect()}
+    inner = [i for i in range(n) if i not in leaves]
+    gaps = np.eye(n)[inner] - np.array([[float(parents[j] == i) for j in range(n)] for i in inner])
+    for d in range(dates):
+        x = yhat[d] - w @ gaps.T @ np.linalg.solve(gaps @ w @ gaps.T, gaps @ yhat[d])
+        assert [got[(d, f"n{i}")] for i in range(n)] == pytest.approx(list(x), abs=0.05)
+
+
 @pytest.mark.parametrize("left_out", [(), ("total",), ("a1", "b0")])
 def test_crossed_wls_matches_dense_even_without_some_groups(spark, left_out):
     rng = np.random.default_rng(8)

@@ -1,6 +1,6 @@
 """Tree node tables and tree validation on small made-up edge lists."""
 
-from hiercast.operators.hierarchy import tree_nodes, tree_validation
+from hiercast.operators.hierarchy import tree_nodes, tree_paths, tree_validation
 
 SCHEMA = "node string, parent string"
 
@@ -45,3 +45,11 @@ def test_validation_finds_every_defect(spark):
 def test_valid_tree_has_no_defects(spark):
     edges = [("total", None), ("a", "total"), ("a1", "a"), ("b", "total")]
     assert tree_validation(spark.createDataFrame(edges, SCHEMA)).count() == 0
+
+
+def test_paths_leave_out_what_hangs_elsewhere(spark):
+    edges = [("total", None), ("a", "total"), ("a1", "a"), ("x", "y"), ("y", "x"), ("below", "x"), ("lost", "ghost"),
+             ("other", None), ("o1", "other")]
+    got = {r["node"]: r["ancestors"] for r in tree_paths(spark.createDataFrame(edges, SCHEMA)).collect()}
+    assert got == {"total": [], "a": ["total"], "a1": ["a", "total"]}
+    assert tree_paths(spark.createDataFrame([], SCHEMA)).count() == 0
