@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by cosine, through cross-polytope hashing.
 
-Random sign flips and Hadamard transforms rotate unit vectors; the nearest signed axis is a
-vector's bucket. Queries also look into the buckets of their next-nearest axes, and what they
-meet there is ranked by exact cosine.
+Random sign flips and Hadamard transforms rotate unit vectors; the nearest signed axis is a vector's code. With more
+vectors, the codes of further rotations are joined to it, so that buckets get finer. Queries also look into the
+buckets whose axes are next-nearest together, and what they meet there is ranked by exact cosine.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,20 +17,36 @@ from pyspark.sql import functions as F
 
 from hiercast.session import scratch_table
 
-#: Rotations with a bucket of each vector in each, and axes that a query tries in each. Measured on
-#: Gaussian vectors of 64 dimensions, where neighbours are hardest to tell: 97% of the true top 5.
+#: Tables of buckets, and buckets that a query tries in each while a code is one axis.
 TABLES, PROBES = 8, 8
-#: Vectors that one task compares with a bucket's queries at once; larger buckets are split.
+#: Rows up to which buckets stay coarse. Measured on Gaussian vectors of 64 dimensions, where neighbours are hardest to
+#: tell: at 2,000, 20,000 and 80,000 rows a query meets 37%, 29% and 21% of them, and 92% or more of its true top 5.
+COARSE_ROWS = 2_500
+#: Vectors, and queries, of a bucket that one task holds at once; larger buckets are split.
 BLOCK = 50_000
 
 
-def rotated(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
+def finer_axes(rows: int, width: int) -> list[int]:
+    """Axes of each further rotation whose code is joined to the first: more with more rows, none with few."""
+    wanted, axes = (rows / COARSE_ROWS) ** (2 / 3), []
+    while wanted >= 2:
+        axes.append(min(width, 1 << int(math.log2(wanted))))
+        wanted /= 2 * axes[-1]
+    return axes
+
+
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with components of at most 1, by powers of two, which change no direction."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1))[1][:, None])
+
+
+def rotated(vectors: np.ndarray, seed: list[int]) -> np.ndarray:
     """Three rounds of seeded sign flips and a fast Hadamard transform, padded to a power of two."""
     count, dim = vectors.shape
     width = 1 << max(0, dim - 1).bit_length()
     out = np.zeros((count, width), np.float32)
     out[:, :dim] = vectors
-    signs = np.random.default_rng([seed, table, width]).choice(np.float32([-1, 1]), (3, width))
+    signs = np.random.default_rng([*seed, width]).choice(np.float32([-1, 1]), (3, width))
     for flip in signs:
         out *= flip
         half = 1
@@ -40,59 +57,96 @@ def rotated(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, axes: int, tables: int, seed: int) -> np.ndarray:
-    """Codes of the ``axes`` nearest signed axes in each table, by row."""
-    codes = []
-    for table in range(tables):
-        turned = rotated(vectors, table, seed)
+def nearest_codes(vectors: np.ndarray, probes: int, finer: list[int], seed: list[int]) -> np.ndarray:
+    """The ``probes`` joint codes of each vector whose axes fall least short of its nearest ones."""
+    codes, cost = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)
+    for level, axes in enumerate([None, *finer]):
+        turned = rotated(vectors, [*seed, level])[:, :axes]
         signed = np.concatenate([turned, -turned], 1)
-        width = signed.shape[1]
-        near = np.argsort(-signed, axis=1, kind="stable")[:, :axes]
-        codes.append(near + table * width)
-    return np.concatenate(codes, 1)
+        gap = (signed.max(1, keepdims=True) - signed) ** 2
+        total = (cost[:, :, None] + gap[:, None]).reshape(len(vectors), -1)
+        joint = (codes[:, :, None] * signed.shape[1] + np.arange(signed.shape[1])).reshape(len(vectors), -1)
+        best = (total.argmin(1)[:, None] if probes == 1 else
+                np.argsort(total, axis=1, kind="stable")[:, :probes])
+        codes, cost = np.take_along_axis(joint, best, 1), np.take_along_axis(total, best, 1)
+    return codes
 
 
-def with_buckets(vectors: DataFrame, axes: int, tables: int, seed: int) -> DataFrame:
-    """A row (rep, embedding, dim, bucket) for each bucket of each vector."""
+def with_codes(vectors: DataFrame, rows: int, probes: int, tables: int, seed: int) -> DataFrame:
+    """A row (rep, embedding, dim, table, codes, finer) for each vector and table; a code's first axis is ``code div finer``.
+
+    ``rows`` sets how fine the codes are. ``probes`` is 1 for stored vectors. For queries it rises with the codes.
+    """
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for dim, rows in batch.groupby(batch["embedding"].map(len)):
-                codes = nearest_axes(np.stack(rows["embedding"].to_numpy()), axes, tables, seed)
-                yield pd.DataFrame({"rep": rows["rep"], "embedding": rows["embedding"], "dim": dim, "buckets": list(codes)})
-
-    schema = "rep long, embedding array<double>, dim int, buckets array<int>"
+            for dim, part in batch.groupby(batch["embedding"].map(len)):
+                finer = finer_axes(rows, 1 << max(0, dim - 1).bit_length())
+                parts = math.prod(2 * axes for axes in finer)
+                tried = 1 if probes == 1 else math.ceil(probes * parts**0.7)
+                for at in range(0, len(part), 256):
+                    some = part.iloc[at:at + 256]
+                    unit = scaled(np.stack(some["embedding"].to_numpy()))
+                    unit /= np.sqrt((unit * unit).sum(1))[:, None]
+                    codes = np.concatenate([nearest_codes(unit, tried, finer, [seed, table]) for table in range(tables)], 1)
+                    yield pd.DataFrame({"rep": some["rep"], "embedding": some["embedding"], "dim": dim, "every": list(codes), "finer": parts})
+
+    schema = "rep long, embedding array<double>, dim int, every array<long>, finer long"
+    each = (F.size("every") / tables).cast("int")
     return (vectors.select("rep", "embedding").mapInPandas(hashed, schema)
-            .select("rep", "embedding", "dim", F.explode("buckets").alias("bucket")))
-
-
-def nearest_in_buckets(queries: DataFrame, vectors: DataFrame, keep: int, probes: int, tables: int, seed: int) -> DataFrame:
-    """(query_rep, rep, score): the ``keep`` nearest vectors that each query meets in any of its buckets."""
-    stored = with_buckets(vectors, 1, tables, seed)
-    blocks = scratch_table(stored.groupBy("dim", "bucket").count().select(
-        "dim", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "bucket-blocks")
-    stored = stored.join(blocks, ["dim", "bucket"]).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")).drop("blocks")
-    parts = blocks.select("dim", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    asked = with_buckets(queries, probes, tables, seed).join(parts, ["dim", "bucket"])
-
-    def rank(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_rep": [], "rep": [], "score": []})
-        a, b = np.stack(left["embedding"].to_numpy()), np.stack(right["embedding"].to_numpy())
-        a_norm, b_norm = np.sqrt((a * a).sum(1)), np.sqrt((b * b).sum(1))
-        reps, found = right["rep"].to_numpy(), []
-        for at in range(0, len(a), 256):
-            rough = (a[at:at + 256] @ b.T) / b_norm
-            for row, scores in enumerate(rough, at):
-                least = np.partition(scores, -keep)[-keep] if len(scores) > keep else -np.inf
-                near = np.flatnonzero(scores >= least - 1e-9 * a_norm[row])
-                exact = (b[near] * a[row]).sum(1) / (b_norm[near] * a_norm[row])
-                best = np.lexsort((reps[near], -exact))[:keep]
-                found.append(pd.DataFrame({"query_rep": left["rep"].iat[row], "rep": reps[near[best]], "score": exact[best]}))
-        return pd.concat(found)
-
-    keys = ["dim", "bucket", "block"]
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
+            .select("rep", "embedding", "dim", "table", F.slice("every", F.col("table") * each + 1, each).alias("codes"), "finer"))
+
+
+def best_of(found: pd.DataFrame, keep: int) -> pd.DataFrame:
+    """The ``keep`` highest scores of each query, ties to the smaller vector."""
+    found = found.sort_values(["query_rep", "score", "rep"], ascending=[True, False, True])
+    return found[found.groupby("query_rep").cumcount() < keep]
+
+
+def nearest_with_code(queries: pd.DataFrame, vectors: pd.DataFrame, keep: int) -> pd.DataFrame:
+    """(query_rep, rep, score): the ``keep`` nearest of the vectors whose code is among those of a query."""
+    found = [pd.DataFrame({"query_rep": np.zeros(0, np.int64), "rep": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    if queries.empty or vectors.empty:
+        return found[0]
+    a, b = (scaled(np.stack(side["embedding"].to_numpy())) for side in (queries, vectors))
+    a, b = (side / np.sqrt((side * side).sum(1))[:, None] for side in (a, b))
+    asking, reps = queries["rep"].to_numpy(), vectors["rep"].to_numpy()
+    rows_of = vectors.groupby("code").indices
+    wanted = pd.DataFrame({"code": np.concatenate(queries["codes"].to_numpy()),
+                           "query": np.repeat(np.arange(len(queries)), queries["codes"].map(len))})
+    for code, askers in wanted[wanted["code"].isin(list(rows_of))].groupby("code")["query"]:
+        rows, askers = rows_of[code], askers.to_numpy()
+        step = max(1, 1_000_000 // len(rows))
+        for at in range(0, len(askers), step):
+            some = askers[at:at + step]
+            rough = a[some] @ b[rows].T
+            least = np.partition(rough, -keep, axis=1)[:, -keep, None] if len(rows) > keep else -np.inf
+            query, row = np.nonzero(rough >= least - 1e-9)
+            query, row = some[query], rows[row]
+            score = np.concatenate([(a[query[i:i + 100_000]] * b[row[i:i + 100_000]]).sum(1) for i in range(0, len(query), 100_000)])
+            found.append(best_of(pd.DataFrame({"query_rep": asking[query], "rep": reps[row], "score": score}), keep))
+    return best_of(pd.concat(found), keep)
+
+
+def nearest_in_buckets(queries: DataFrame, vectors: DataFrame, rows: int, keep: int, probes: int, tables: int, seed: int) -> DataFrame:
+    """(query_rep, rep, score): the ``keep`` nearest vectors that each query meets in any of its buckets.
+
+    Rows are shuffled by the first axis of their code, so a query travels once for all its buckets below an axis.
+    """
+    axis = lambda code: F.floor(code / F.col("finer")).cast("long")
+    bucket = ["dim", "table", "axis"]
+    stored = with_codes(vectors, rows, 1, tables, seed).withColumn("code", F.col("codes")[0]).withColumn("axis", axis(F.col("code")))
+    asked = with_codes(queries, rows, probes, tables, seed).withColumn(
+        "axis", F.explode(F.array_distinct(F.transform("codes", axis))))
+    parts = lambda side, name: side.groupBy(bucket).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    sizes = scratch_table(parts(stored, "blocks").join(parts(asked, "turns"), bucket), "bucket-blocks")
+    dealt = lambda count: F.pmod(F.xxhash64("rep"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    stored = stored.join(sizes, bucket).select(*bucket, "rep", "embedding", "code", dealt("blocks").alias("block"), every("turns").alias("turn"))
+    asked = asked.join(sizes, bucket).select(*bucket, "rep", "embedding", "codes", dealt("turns").alias("turn"), every("blocks").alias("block"))
+    keys = [*bucket, "block", "turn"]
     met = (asked.groupBy(keys).cogroup(stored.groupBy(keys))
-           .applyInPandas(rank, "query_rep long, rep long, score double"))
+           .applyInPandas(lambda left, right: nearest_with_code(left, right, keep), "query_rep long, rep long, score double"))
     best = Window.partitionBy("query_rep").orderBy(F.desc("score"), "rep")
     return (met.groupBy("query_rep", "rep").agg(F.max("score").alias("score"))
             .withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= keep).drop("nth"))
@@ -127,11 +181,11 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, nearest: int = 5, ke
         rows.where(F.pmod("vec_id", F.lit(every)) == 0).distinct().join(distinct.drop("ids"), "embedding"), "vector-queries")
     asked = queries.select("rep", "embedding").distinct()
 
-    found = scratch_table(nearest_in_buckets(asked, distinct, keep, probes, tables, seed), "near-vectors")
+    found = scratch_table(nearest_in_buckets(asked, distinct, distinct.count(), keep, probes, tables, seed), "near-vectors")
     enough = found.groupBy("query_rep").count().where(F.col("count") >= keep)
     short = asked.join(enough, F.col("rep") == F.col("query_rep"), "left_anti")
     every_axis = 1 << 30  # more than there are
-    rest = nearest_in_buckets(short, distinct, keep, every_axis, 1, seed)
+    rest = nearest_in_buckets(short, distinct, 0, keep, every_axis, 1, seed)
     found = found.join(enough, "query_rep", "left_semi").unionByName(rest)
 
     ids = distinct.select("rep", F.explode("ids").alias("vec_id"))
