@@ -97,17 +97,21 @@ def with_codes(vectors: DataFrame, rows: int, probes: int, tables: int, seed: in
             .select("rep", "embedding", "dim", "table", F.slice("every", F.col("table") * each + 1, each).alias("codes"), "finer"))
 
 
-def best_of(found: pd.DataFrame, keep: int) -> pd.DataFrame:
-    """The ``keep`` highest scores of each query, ties to the smaller vector."""
-    found = found.sort_values(["query_rep", "score", "rep"], ascending=[True, False, True])
-    return found[found.groupby("query_rep").cumcount() < keep]
+def best_of(found: list[tuple[np.ndarray, ...]], keep: int) -> tuple[np.ndarray, ...]:
+    """Of lists of (query, rep, score), the ``keep`` highest scores of each query, ties to the smaller vector."""
+    query, rep, score = (np.concatenate(values) for values in zip(*found))
+    order = np.lexsort((rep, -score, query))
+    nth = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    kept = order[nth < keep]
+    return query[kept], rep[kept], score[kept]
 
 
 def nearest_with_code(queries: pd.DataFrame, vectors: pd.DataFrame, keep: int) -> pd.DataFrame:
     """(query_rep, rep, score): the ``keep`` nearest of the vectors whose code is among those of a query."""
-    found = [pd.DataFrame({"query_rep": np.zeros(0, np.int64), "rep": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    table = lambda columns: pd.DataFrame(dict(zip(("query_rep", "rep", "score"), columns)))
     if queries.empty or vectors.empty:
-        return found[0]
+        return table(found[0])
     a, b = (scaled(np.stack(side["embedding"].to_numpy())) for side in (queries, vectors))
     a, b = (side / np.sqrt((side * side).sum(1))[:, None] for side in (a, b))
     asking, reps = queries["rep"].to_numpy(), vectors["rep"].to_numpy()
@@ -124,8 +128,10 @@ def nearest_with_code(queries: pd.DataFrame, vectors: pd.DataFrame, keep: int) -
             query, row = np.nonzero(rough >= least - 1e-9)
             query, row = some[query], rows[row]
             score = np.concatenate([(a[query[i:i + 100_000]] * b[row[i:i + 100_000]]).sum(1) for i in range(0, len(query), 100_000)])
-            found.append(best_of(pd.DataFrame({"query_rep": asking[query], "rep": reps[row], "score": score}), keep))
-    return best_of(pd.concat(found), keep)
+            found.append((asking[query], reps[row], score))
+            if sum(len(scores) for *_, scores in found[1:]) > 1_000_000:
+                found = [best_of(found, keep)]
+    return table(best_of(found, keep))
 
 
 def nearest_in_buckets(queries: DataFrame, vectors: DataFrame, rows: int, keep: int, probes: int, tables: int, seed: int) -> DataFrame:
