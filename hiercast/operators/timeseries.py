@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiercast.operators.hierarchy import leaf_and_ancestors
+from hiercast.operators.records import spread_records
 
 
 def hour_of(ts: str) -> Column:
@@ -25,7 +26,7 @@ def hour_of(ts: str) -> Column:
 
 def hourly_sums(readings: DataFrame) -> DataFrame:
     """(node, hour, amount, readings) over distinct readings; amount sums non-null values."""
-    recs = readings.dropDuplicates(["reading_id"]).withColumn("hour", hour_of("ts"))
+    recs = spread_records(readings, "reading_id").dropDuplicates(["reading_id"]).withColumn("hour", hour_of("ts"))
     return recs.groupBy("node", "hour").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"), F.count("*").alias("readings"))
 
