@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiercast.llm.rows import held, identity
@@ -52,7 +52,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[:len(least) - (left - width)], least[left - width:])
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.arange(len(place))
-    text = np.searchsorted(offsets, starts, "right") - 1
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(place)]
     whole = starts + LENGTH <= offsets[text + 1]
     starts, text, place = starts[whole], text[whole], place[whole]
     if not len(starts):
@@ -156,35 +156,31 @@ def later_strings(rows: pa.Table) -> pa.Table:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, start, end): byte ranges of the texts (doc, text) that repeat an earlier string; they may overlap."""
-    rows = scratch_table(anchored(docs), "stretches")
-    known = scratch_table(rows.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1").drop("n"), "anchors")
+    rows = anchored(docs)  # scanned twice: stored, all stretches take about as much room as the texts
+    known = scratch_table(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     known = F.broadcast(known) if known.count() <= BROADCAST_ROWS else known
     met = scratch_table(rows.join(known, "anchor"), "repeated-stretches")
     place = F.struct("doc", "start")
     firsts = scratch_table(met.groupBy("anchor", "content").agg(
-        F.min(place).alias("first"), F.first("strings").alias("strings"), F.first("mixed").alias("mixed")), "first-stretches")
+        F.min(place).alias("first"), F.first("strings").alias("strings")), "first-stretches")
     end = (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")
     copies = met.join(firsts.select("anchor", "content", "first"), ["anchor", "content"]).where(place != F.col("first"))
 
-    mixed = firsts.where("mixed").select("anchor", "first.doc", "first.start", "strings")
+    surroundings = scratch_table(firsts.groupBy("anchor").count().where("count > 1"), "mixed-anchors")
     most = max(1, SHARD_BYTES // STRETCH_BYTES)
-    crowded = scratch_table(mixed.groupBy("anchor").count().where(F.col("count") > most), "crowded-anchors")
-    shards = max(1, -(-mixed.count() // most))
+    shards = max(1, -(-(surroundings.agg(F.sum("count")).first()[0] or 0) // most))
     dealt = -1 - F.pmod(F.xxhash64("doc", "start"), F.lit(shards))
-    mixed = mixed.join(held(crowded), "anchor", "left").withColumn(
-        "shard", F.when(F.col("count").isNull(), F.pmod("anchor", F.lit(shards))).otherwise(dealt).cast("long"))
+    mixed = firsts.join(held(surroundings), "anchor").select("anchor", "first.doc", "first.start", "strings", "count").withColumn(
+        "shard", F.when(F.col("count") <= most, F.pmod("anchor", F.lit(shards))).otherwise(dealt).cast("long"))
     wanted = mixed.groupBy("doc").agg(F.collect_list(F.struct("shard", "start", "strings")).alias("pieces"))
     kind = docs.schema["doc"].dataType.simpleString()
-    sorted_ = cut_out(docs, wanted).groupBy("shard").applyInArrow(later_strings, f"doc {kind}, start int, end int, string long")
-    found = copies.select("doc", "start", end)
-    if crowded.isEmpty():
-        return found.unionAll(sorted_.select("doc", "start", "end"))
-    sorted_ = scratch_table(sorted_, "later-strings")
-    opening = sorted_.where("string IS NOT NULL")
-    earliest = opening.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = opening.join(earliest, "string").where(place != F.col("first"))
-    return found.unionAll(sorted_.where("string IS NULL").select("doc", "start", "end")).unionAll(later.select("doc", "start", "end"))
+    later = cut_out(docs, wanted).groupBy("shard").applyInArrow(later_strings, f"doc {kind}, start int, end int, string long")
+    if not surroundings.where(F.col("count") > most).isEmpty():
+        # Rows without a string stand alone. All in one plan, so that the texts are shuffled once for this and for what follows.
+        alone = F.when(F.col("string").isNull(), F.xxhash64("doc", "start"))
+        first = F.min(place).over(Window.partitionBy("string", alone))
+        later = later.withColumn("first", first).where(F.col("string").isNull() | (place != F.col("first")))
+    return copies.select("doc", "start", end).unionAll(later.select("doc", "start", "end"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -24,31 +24,30 @@ def induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     seeds = np.split(leftmost, np.searchsorted(text[leftmost], np.arange(1, letters)))
 
     def sweep(order, kind, given, ends):
-        pending = [[] for _ in range(letters)]
+        pending, done = [[] for _ in range(letters)], [[] for _ in range(letters)]
         if ends is not None:
             pending[text[ends]].append(np.array([ends]))
-        done = [None] * letters
+        # The symbol before each suffix, where the suffix from there on is of this kind.
+        preceding = np.append(text.dtype.type(-1), np.where(smaller[:-1] == kind, text[:-1], text.dtype.type(-1)))
+
+        def extend(here):
+            symbol = preceding[here]
+            fits = symbol >= 0
+            here, symbol = here[fits], symbol[fits]
+            ordered = np.argsort(symbol, kind="stable")
+            before, symbol = here[ordered] - 1, symbol[ordered]
+            cuts = [0, *(np.flatnonzero(symbol[1:] != symbol[:-1]) + 1).tolist(), len(symbol)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if low < high:
+                    pending[symbol[low]].append(before[low:high])
+
         for letter in order:
-            waves, at = pending[letter], 0
-            while at < len(waves) or at == len(waves) and given[letter] is not None:
-                if at < len(waves):
-                    here = waves[at]
-                else:
-                    done[letter], here = list(waves), given[letter]
-                before = here[here > 0] - 1
-                before = before[smaller[before] == kind]
-                symbol = text[before]
-                ordered = np.argsort(symbol, kind="stable")
-                before, symbol = before[ordered], symbol[ordered]
-                cuts = np.flatnonzero(np.diff(symbol)) + 1
-                for part in np.split(before, cuts):
-                    if len(part):
-                        pending[text[part[0]]].append(part)
-                at += 1
-                if done[letter] is not None:
-                    break
-            if done[letter] is None:
-                done[letter] = list(waves)
+            while pending[letter]:  # at first from other buckets, then from runs of this symbol
+                here = np.concatenate(pending[letter])
+                pending[letter] = []
+                done[letter].append(here)
+                extend(here)
+            extend(given[letter])
         return [np.concatenate(d) if d else np.zeros(0, np.int64) for d in done]
 
     larger = sweep(range(letters), False, seeds, len(text) - 1)
@@ -64,7 +63,7 @@ def ranked_pairs(names: np.ndarray) -> np.ndarray:
         second = np.zeros(len(rank), np.int64)
         second[:-step or None] = rank[step:] + 1 if step < len(rank) else 0
         key = rank * (int(rank.max()) + 2) + second
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.cumsum(np.append(0, np.diff(key[order]) != 0))
         rank = np.empty(len(key), np.int64)
         rank[order] = new
@@ -77,7 +76,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of an integer string in their order."""
     if len(text) < 2:
         return np.arange(len(text))
-    text = text.astype(np.int64)
+    text = text.astype(np.int16 if text.max() < 1 << 15 else np.int64)  # short integers are sorted by radix
     smaller = smaller_types(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if not len(leftmost):
@@ -86,10 +85,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     is_leftmost = np.zeros(len(text), bool)
     is_leftmost[leftmost] = True
     pieces = rough[is_leftmost[rough]]  # substrings up to the next leftmost-smaller suffix, in order
-    end = np.append(leftmost[1:], len(text) - 1)[np.searchsorted(leftmost, pieces)]
+    number = (np.cumsum(is_leftmost) - 1)[pieces]
+    end = np.append(leftmost[1:], len(text) - 1)[number]
     length = end - pieces
     differs = length[1:] != length[:-1]
-    padded = np.append(text, np.full(int(length.max()) + 1, -1))
+    padded = np.append(text, np.full(int(length.max()) + 1, -1, text.dtype))
     for step in range(int(length.max()) + 1):
         open_ = np.flatnonzero(~differs & (step <= length[1:]))
         if not len(open_):
@@ -97,5 +97,5 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         differs[open_] = padded[pieces[1:][open_] + step] != padded[pieces[:-1][open_] + step]
     differs |= (end[1:] == len(text) - 1) | (end[:-1] == len(text) - 1)
     names = np.zeros(len(leftmost), np.int64)
-    names[np.searchsorted(leftmost, pieces)] = np.append(0, np.cumsum(differs))
+    names[number] = np.append(0, np.cumsum(differs))
     return induced(text, smaller, leftmost[ranked_pairs(names)])
